@@ -33,7 +33,7 @@ BLOCK_WIDTHS = [SECONDS_PER_DAY * (2**k) for k in range(10, -1, -1)] + [
     43200, 21600, 10800, 3600, 1800, 600, 300, 60, 10, 1,
 ]
 
-DEFAULT_ROWS_PER_BLOCK = 2_000_000
+DEFAULT_ROWS_PER_BLOCK = 250_000
 
 # Largest per-symbol table broadcast to every task: one small row per symbol.
 MAX_BROADCAST_SYMBOLS = 2_000_000
@@ -75,6 +75,45 @@ def block_widths(
     )
 
 
+def with_previous(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    cols: list[str],
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Add ``prev_<c>``: the value of ``c`` on the previous row of the same key, by ``ts``.
+
+    The lag runs inside blocks (see :func:`block_widths`); the first row of each block takes
+    the last row of the key's previous block from a one-row-per-block table, so no task ever
+    holds a whole key. ``ts`` must be unique per key and not NULL.
+    """
+    widths = checked_broadcast(block_widths(df, key, ts, rows_per_block), MAX_BROADCAST_SYMBOLS)
+    rows = df.join(widths.select(key, "_width"), key).withColumn(
+        "_blk", F.floor(F.unix_seconds(F.col(ts)) / F.col("_width"))
+    )
+    in_block = Window.partitionBy(key, "_blk").orderBy(ts)
+    local = rows.select(
+        *df.columns,
+        "_blk",
+        F.row_number().over(in_block).alias("_rn"),
+        *[F.lag(c).over(in_block).alias(f"_lag_{c}") for c in cols],
+    )
+    ends = rows.groupBy(key, "_blk").agg(F.max_by(F.struct(*cols), F.col(ts)).alias("_last"))
+    carry = ends.select(
+        key,
+        "_blk",
+        F.lag("_last").over(Window.partitionBy(key).orderBy("_blk")).alias("_carry"),
+    )
+    firsts = local.where(F.col("_rn") == 1).join(carry, [key, "_blk"], "left").select(
+        *df.columns, *[F.col(f"_carry.{c}").alias(f"prev_{c}") for c in cols]
+    )
+    rest = local.where(F.col("_rn") > 1).select(
+        *df.columns, *[F.col(f"_lag_{c}").alias(f"prev_{c}") for c in cols]
+    )
+    return firsts.unionByName(rest)
+
+
 def with_lookback(
     series: DataFrame,
     key: str,
@@ -179,7 +218,10 @@ def with_lookback(
         "_base",
         *[f"_pre_{n}" for n in day_sums],
     )
-    unioned = own.unionByName(copies)
+    # An explicit partition count: window work is CPU-bound, so adaptive execution must not
+    # merge these partitions by byte size into a few tasks.
+    partitions = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    unioned = own.unionByName(copies).repartition(partitions, key, "_tgt")
 
     whole = Window.partitionBy(key, "_tgt")
     ordered = Window.partitionBy(key, "_tgt").orderBy("_day", ts)

@@ -158,6 +158,16 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     return rank_typed_rows(typed_valid_rows(bronze)).select(*SILVER_COLUMN_NAMES)
 
 
+def silver_rows_keyed(bronze: DataFrame) -> DataFrame:
+    """:func:`silver_rows` plus ``raw_time``, the raw quote time that keys each row.
+
+    The stored table keeps it so that later merges can match rows whose time is unusable
+    (``event_ts`` NULL) to their raw key.
+    """
+    ranked = rank_typed_rows(typed_valid_rows(bronze))
+    return ranked.select(*SILVER_COLUMN_NAMES, F.col("_raw_time").alias("raw_time"))
+
+
 def with_event_date(silver: DataFrame) -> DataFrame:
     """Add ``event_date``, the UTC date of ``event_ts`` (the table's partition column)."""
     return silver.withColumn("event_date", utc_date("event_ts"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators import cleanse
 from quoteflow.operators.blocks import DEFAULT_ROWS_PER_BLOCK
+from quoteflow.operators.ema import ema_frame
 from quoteflow.operators.indicators import LOOKBACK, indicator_frame
 from quoteflow.operators.signals import gold_projection, with_labels
 from quoteflow.plans.silver import materialized_silver, silver_in_run
@@ -232,3 +233,9 @@ def gold_date_slice(
         .where(F.col("event_date").between(F.lit(from_date), F.lit(to_date)))
         .select(*GOLD_COLUMN_NAMES)
     )
+
+
+def ema_macd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exponential moving averages and exponential MACD over the cleaned quotes."""
+    silver = materialized_silver(spark, source_dir, "ema_macd")
+    return ema_frame(cleanse.series_base(silver))

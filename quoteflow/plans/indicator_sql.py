@@ -225,3 +225,13 @@ FROM labelled"""
 def indicator_select_sql(select_list: str) -> str:
     """Reference SQL returning ``select_list`` from the labelled indicator rows."""
     return "WITH " + INDICATORS_CTE + f"\nSELECT {select_list} FROM labelled"
+
+
+# The indicator table as a named CTE (``gold``), for queries built on top of it.
+GOLD_CTE = INDICATORS_CTE + ",\ngold AS (\n" + GOLD_ROWS_SQL.split(INDICATORS_CTE, 1)[1] + "\n)"
+
+# Indicator rows of the backfill range 2026-04-01..2026-04-07, as the full table holds them.
+GOLD_DATE_SLICE_SQL = (
+    "WITH " + GOLD_CTE + "\nSELECT * FROM gold "
+    "WHERE CAST(event_ts AS DATE) BETWEEN DATE '2026-04-01' AND DATE '2026-04-07'"
+)

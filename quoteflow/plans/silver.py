@@ -19,13 +19,14 @@ def raw_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_silver(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame:
     """Rebuild the cleaned table at ``path`` from raw rows and return it as read back."""
-    silver = cleanse.with_event_date(cleanse.silver_rows(bronze))
+    silver = cleanse.with_event_date(cleanse.silver_rows_keyed(bronze))
     table_replace(spark, silver, path, SILVER_DESCRIPTION)
     return read_silver(spark, path)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*SILVER_COLUMN_NAMES, "event_date")
+    """The stored cleaned table: its 15 columns, ``raw_time`` and ``event_date``."""
+    return spark.read.parquet(path).select(*SILVER_COLUMN_NAMES, "raw_time", "event_date")
 
 
 def silver_in_run(spark: SparkSession, source_dir: str, job: str) -> tuple[str, DataFrame]:
