@@ -11,8 +11,6 @@ equals the unbroken recursion.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from quoteflow.operators.blocks import DEFAULT_ROWS_PER_BLOCK, with_lookback
@@ -28,36 +26,45 @@ EMA_SCHEMA = (
 )
 
 
-def ema(values: pd.Series, span: int) -> pd.Series:
-    """EMA with weight 2/(span+1): starts at the first value; a missing value keeps the last."""
-    return values.ewm(span=span, adjust=False, ignore_na=True).mean()
-
-
-def _finite(values: pd.Series) -> pd.Series:
-    return values.where(np.isfinite(values))
-
-
-def ema_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exponential MACD for one block (own rows plus look-back rows) of one symbol."""
-    pdf = pdf.sort_values(["_day", "event_ts"])
-    close = _finite(pdf["close"].astype("float64"))
-    fast = _finite(ema(close, FAST_SPAN))
-    slow = _finite(ema(close, SLOW_SPAN))
-    macd = _finite(fast - slow)
-    signal = _finite(ema(macd, SIGNAL_SPAN))
-    hist = _finite(macd - signal)
-    out = pd.DataFrame(
-        {
-            "symbol": pdf["symbol"],
-            "event_ts": pdf["event_ts"],
-            "ema_12": fast,
-            "ema_26": slow,
-            "macd_ema": macd,
-            "signal_ema": signal,
-            "hist_ema": hist,
-        }
-    )
-    return out[~pdf["_is_ctx"].to_numpy()]
+def make_ema_block(fast_span: int, slow_span: int, signal_span: int):
+    """The per-block function for ``applyInPandas``.
+
+    It is built as a closure so that it is shipped to the Python workers by value and needs
+    nothing but numpy and pandas there.
+    """
+
+    def ema_block(pdf):
+        import numpy as np
+        import pandas as pd
+
+        def finite(values):
+            return values.where(np.isfinite(values))
+
+        def ema(values, span):
+            # Weight 2 / (span + 1); starts at the first value; a missing value keeps the last.
+            return values.ewm(span=span, adjust=False, ignore_na=True).mean()
+
+        pdf = pdf.sort_values(["_day", "event_ts"])
+        close = finite(pdf["close"].astype("float64"))
+        fast = finite(ema(close, fast_span))
+        slow = finite(ema(close, slow_span))
+        macd = finite(fast - slow)
+        signal = finite(ema(macd, signal_span))
+        hist = finite(macd - signal)
+        out = pd.DataFrame(
+            {
+                "symbol": pdf["symbol"],
+                "event_ts": pdf["event_ts"],
+                "ema_12": fast,
+                "ema_26": slow,
+                "macd_ema": macd,
+                "signal_ema": signal,
+                "hist_ema": hist,
+            }
+        )
+        return out[~pdf["_is_ctx"].to_numpy()]
+
+    return ema_block
 
 
 def ema_frame(series: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
@@ -69,4 +76,6 @@ def ema_frame(series: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -
         EMA_LOOKBACK,
         rows_per_block=rows_per_block,
     )
-    return framed.groupBy("symbol", "_tgt").applyInPandas(ema_block, EMA_SCHEMA)
+    return framed.groupBy("symbol", "_tgt").applyInPandas(
+        make_ema_block(FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN), EMA_SCHEMA
+    )

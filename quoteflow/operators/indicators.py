@@ -35,23 +35,45 @@ LOOKBACK = LONG_MA - 1
 
 SERIES_COLUMNS = ["symbol", "event_ts", "event_date", "close", "high", "low", "volume"]
 
-_ORDERED = Window.partitionBy("symbol", "_tgt").orderBy("_day", "event_ts")
-_DAY_RUNNING = (
-    Window.partitionBy("symbol", "_tgt", "_day")
-    .orderBy("event_ts")
-    .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-)
+
+def _ordered() -> Window:
+    """Rows of one block of one symbol, in time order."""
+    return Window.partitionBy("symbol", "_tgt").orderBy("_day", "event_ts")
+
+
+def _day_running() -> Window:
+    """From the first row of the row's day (within its block) to the row."""
+    return (
+        Window.partitionBy("symbol", "_tgt", "_day")
+        .orderBy("event_ts")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
 
 
 def frame(n: int) -> Window:
     """The current row and up to n-1 rows before it, within a symbol."""
-    return _ORDERED.rowsBetween(-(n - 1), Window.currentRow)
+    return _ordered().rowsBetween(-(n - 1), Window.currentRow)
 
 
 def _avg(c: str | Column, n: int) -> Column:
     return finite(F.avg(c).over(frame(n)))
 
 
+def _long_average(n: int, step: int) -> Column:
+    """Mean close over an ``n``-row frame from ``n / step`` lagged ``step``-row sums.
+
+    A sliding window frame re-aggregates every row of the frame for every output row, so a
+    200-row frame costs 200 updates per row; ten lags of the 20-row sum (already aggregated
+    for the bands) cost ten lookups. Rows before the block's look-back do not exist, so a
+    missing lag adds nothing, and the row count is capped by the row's position. A non-finite
+    close makes its partial sum, and so the mean, non-finite, hence NULL.
+    """
+    total = F.col("_sum_20")
+    for k in range(1, n // step):
+        total = total + F.coalesce(F.lag("_sum_20", k * step).over(_ordered()), F.lit(0.0))
+    return finite(total / F.least(F.col("_pos"), F.lit(n)))
+
+
 def _null_aware_add(a: Column, b: Column) -> Column:
     """a + b where a NULL side counts as 0, NULL only when both are NULL (like SUM over both)."""
     return F.when(a.isNull() & b.isNull(), F.lit(None).cast("double")).otherwise(
@@ -85,7 +107,7 @@ def indicator_frame(
     # Level 0: previous close and tick index.
     lvl0 = framed.select(
         "*",
-        F.lag("close").over(_ORDERED).alias("prev_close"),
+        F.lag("close").over(_ordered()).alias("prev_close"),
         F.col("_tick").alias("tick_index"),
     )
 
@@ -104,18 +126,19 @@ def indicator_frame(
         _avg("close", FAST_MA).alias("sma_12"),
         _avg("close", BAND_ROWS).alias("sma_20"),
         _avg("close", SLOW_MA).alias("sma_26"),
-        _avg("close", LONG_MA).alias("sma_200"),
+        F.sum("close").over(frame(BAND_ROWS)).alias("_sum_20"),
+        F.row_number().over(_ordered()).alias("_pos"),
         finite(F.stddev_samp("close").over(frame(BAND_ROWS))).alias("stddev_20"),
         finite(F.covar_pop("tick_index", "close").over(frame(TREND_ROWS))).alias("_cov_xc"),
         finite(F.var_pop("tick_index").over(frame(TREND_ROWS))).alias("_var_x"),
         finite(F.var_pop("close").over(frame(TREND_ROWS))).alias("_var_c"),
         finite(F.avg("tick_index").over(frame(TREND_ROWS))).alias("_mean_x"),
         _avg("volume", VOLUME_ROWS).alias("_mean_vol"),
-        _null_aware_add(F.col("_pre_pv"), F.sum(F.when(own, pv)).over(_DAY_RUNNING)).alias(
+        _null_aware_add(F.col("_pre_pv"), F.sum(F.when(own, pv)).over(_day_running())).alias(
             "_sum_pv"
         ),
         _null_aware_add(
-            F.col("_pre_v"), F.sum(F.when(own, F.col("volume"))).over(_DAY_RUNNING)
+            F.col("_pre_v"), F.sum(F.when(own, F.col("volume"))).over(_day_running())
         ).alias("_sum_v"),
     )
 
@@ -123,6 +146,7 @@ def indicator_frame(
     macd = finite(F.col("sma_12") - F.col("sma_26"))
     lvl2 = lvl1.select(
         "*",
+        _long_average(LONG_MA, BAND_ROWS).alias("sma_200"),
         macd.alias("macd"),
         finite(safe_div("_sum_pv", "_sum_v")).alias("vwap"),
         _avg("gain", RSI_ROWS).alias("_avg_gain"),
@@ -156,5 +180,5 @@ def indicator_frame(
     out = lvl3.withColumn("macd_hist", finite(F.col("macd") - F.col("macd_signal")))
     return out.where(own).drop(
         "_tgt", "_is_ctx", "_day", "_tick", "_pre_pv", "_pre_v", "_cov_xc", "_var_x", "_var_c",
-        "_mean_x", "_mean_vol", "_sum_pv", "_sum_v", "_avg_gain", "_avg_loss",
+        "_mean_x", "_mean_vol", "_sum_pv", "_sum_v", "_avg_gain", "_avg_loss", "_sum_20", "_pos",
     )

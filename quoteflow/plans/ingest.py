@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.expressions import epoch_seconds_to_ts, utc_date
@@ -58,24 +59,26 @@ def load_payloads(
 
     Returns the load report: rows appended, batches rejected, lines skipped.
     """
-    judged = payloads.with_verdicts(payloads.parse_payloads(landed))
-    rows = payloads.accepted_rows(judged)
-    appended = bronze.bronze_append(spark, rows, bronze_path, load_id)
-    rejected = payloads.rejected_rows(judged)
-    rejected.write.mode("append").parquet(quarantine_path)
-    counts = (
-        judged.agg(
-            F.count_distinct(F.when(~F.col("accepted"), F.col("batch_file"))).alias("rejected"),
-            F.count(F.when(~F.col("valid"), 1)).alias("skipped"),
-        )
-        .first()
-        .asDict()
-    )
-    report = {
-        "rows_appended": appended,
-        "batches_rejected": int(counts["rejected"]),
-        "lines_skipped": int(counts["skipped"]),
-    }
+    # Parsed once and kept (memory, spilling to disk) for the verdicts, the append and the
+    # quarantine; lost blocks are recomputed from the landed lines.
+    parsed = payloads.parse_payloads(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        verdicts = payloads.batch_verdicts(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+        judged = payloads.with_verdicts(parsed, verdicts)
+        appended = bronze.bronze_append(spark, payloads.accepted_rows(judged), bronze_path, load_id)
+        skipped = Observation(f"skipped_{load_id}")
+        payloads.rejected_rows(judged).observe(
+            skipped, F.count(F.when(F.col("reason") == "not_object", 1)).alias("lines")
+        ).write.mode("append").parquet(quarantine_path)
+        rejected = verdicts.where(~F.col("accepted")).count()
+        report = {
+            "rows_appended": appended,
+            "batches_rejected": int(rejected),
+            "lines_skipped": int(skipped.get["lines"]),
+        }
+        verdicts.unpersist()
+    finally:
+        parsed.unpersist()
     LOG.info("load %s: %s", load_id, report)
     return report
 

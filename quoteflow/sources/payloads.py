@@ -129,10 +129,12 @@ def batch_verdicts(parsed: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.col("bad_values") == 0)
 
 
-def with_verdicts(parsed: DataFrame) -> DataFrame:
+def with_verdicts(parsed: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Parsed lines with their batch's ``accepted`` flag (verdict table broadcast if small)."""
-    verdicts = batch_verdicts(parsed).select("batch_file", "accepted")
-    return parsed.join(checked_broadcast(verdicts, MAX_BROADCAST_BATCHES), "batch_file", "left")
+    if verdicts is None:
+        verdicts = batch_verdicts(parsed)
+    small = verdicts.select("batch_file", "accepted")
+    return parsed.join(checked_broadcast(small, MAX_BROADCAST_BATCHES), "batch_file", "left")
 
 
 def accepted_rows(parsed_with_verdicts: DataFrame) -> DataFrame:
