@@ -24,14 +24,19 @@ from quoteflow.schema import QUOTE_FIELD_NAMES, SILVER_COLUMN_NAMES
 KEY = ["symbol", "regularMarketTime"]
 
 
+def _field(df: DataFrame, name: str) -> Column:
+    """A raw field; a field the raw table has never carried reads NULL."""
+    return F.col(name) if name in df.columns else F.lit(None)
+
+
 def _double(df: DataFrame, name: str) -> Column:
     """A raw field as double; text that is not a number becomes NULL and the row stays."""
-    return F.col(name).try_cast("double")
+    return _field(df, name).try_cast("double")
 
 
 def _epoch(df: DataFrame, name: str) -> Column:
     """A raw quote time as whole epoch seconds; text that is not a whole number becomes NULL."""
-    return F.col(name).try_cast("bigint")
+    return _field(df, name).try_cast("bigint")
 
 
 def safe_cast_project(bronze: DataFrame) -> DataFrame:
