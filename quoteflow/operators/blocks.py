@@ -6,7 +6,7 @@ rows, so a series can be cut into time blocks and each block computed on its own
 also sees the rows its frames reach into. This module does that with plain DataFrame operations:
 
 1. Per symbol, the block width is picked from the busiest day, so a block holds at most about
-   ``rows_per_block`` rows. Widths are whole multiples or divisors of a day, so blocks never
+   ``rows_per_block`` rows (by default sized from the data: a few blocks per core). Widths are whole multiples or divisors of a day, so blocks never
    split a day unevenly and a quiet symbol gets one long block instead of many tiny ones.
 2. Per block: row count, and a running count per symbol gives each block's first tick index.
    This table has one row per block, not per quote.
@@ -33,7 +33,12 @@ BLOCK_WIDTHS = [SECONDS_PER_DAY * (2**k) for k in range(10, -1, -1)] + [
     43200, 21600, 10800, 3600, 1800, 600, 300, 60, 10, 1,
 ]
 
-DEFAULT_ROWS_PER_BLOCK = 250_000
+# Rows per block: chosen from the data (about four blocks per core) within these bounds, unless
+# the caller fixes it.
+MIN_ROWS_PER_BLOCK = 2_000
+MAX_ROWS_PER_BLOCK = 250_000
+BLOCKS_PER_CORE = 4
+DEFAULT_ROWS_PER_BLOCK: int | None = None
 
 # Largest per-symbol table broadcast to every task: one small row per symbol.
 MAX_BROADCAST_SYMBOLS = 2_000_000
@@ -44,35 +49,56 @@ def checked_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(small) if small.count() <= max_rows else small
 
 
+def _parallelism(df: DataFrame) -> int:
+    spark = df.sparkSession
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def block_widths(
     series: DataFrame,
     key: str,
     ts: str,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
     base: DataFrame | None = None,
 ) -> DataFrame:
     """One row per symbol: block width ``_width`` (seconds) and tick offset ``_base``.
 
-    ``base`` (columns ``key``, ``_base``) gives the number of the symbol's rows that precede
-    ``series``; it defaults to 0, meaning ``series`` starts at the symbol's first row.
+    The width is the widest of :data:`BLOCK_WIDTHS` for which the symbol's busiest day fills
+    at most ``rows_per_block`` rows. Left as None, ``rows_per_block`` is taken from the data:
+    about :data:`BLOCKS_PER_CORE` blocks per core, within the min and max bounds. ``base``
+    (columns ``key``, ``_base``) gives the number of the symbol's rows that precede ``series``;
+    it defaults to 0, meaning ``series`` starts at the symbol's first row.
+
+    The table is broadcast when a count proves it has at most :data:`MAX_BROADCAST_SYMBOLS`
+    rows; that one small job also yields the row total used to size blocks.
     """
     day = F.floor(F.unix_seconds(F.col(ts)) / SECONDS_PER_DAY)
     peak = (
         series.groupBy(key, day.alias("_d"))
         .agg(F.count(F.lit(1)).alias("_rows"))
         .groupBy(key)
-        .agg(F.max("_rows").alias("_peak"))
+        .agg(F.max("_rows").alias("_peak"), F.sum("_rows").alias("_total"))
     )
+    stats = peak.agg(F.count(F.lit(1)), F.sum("_total")).first()
+    symbols, total = int(stats[0]), int(stats[1] or 0)
+    if rows_per_block is None:
+        rows_per_block = total // (BLOCKS_PER_CORE * _parallelism(series))
+        rows_per_block = max(MIN_ROWS_PER_BLOCK, min(MAX_ROWS_PER_BLOCK, rows_per_block))
     budget = F.lit(rows_per_block).cast("bigint") * SECONDS_PER_DAY
     width: Column = F.lit(BLOCK_WIDTHS[-1]).cast("bigint")
     for w in reversed(BLOCK_WIDTHS[:-1]):
         width = F.when(F.col("_peak") * w <= budget, w).otherwise(width)
     widths = peak.select(key, width.cast("bigint").alias("_width"))
     if base is None:
-        return widths.withColumn("_base", F.lit(0).cast("bigint"))
-    return widths.join(base, key, "left").withColumn(
-        "_base", F.coalesce(F.col("_base").cast("bigint"), F.lit(0).cast("bigint"))
-    )
+        widths = widths.withColumn("_base", F.lit(0).cast("bigint"))
+    else:
+        widths = widths.join(base, key, "left").withColumn(
+            "_base", F.coalesce(F.col("_base").cast("bigint"), F.lit(0).cast("bigint"))
+        )
+    return F.broadcast(widths) if symbols <= MAX_BROADCAST_SYMBOLS else widths
 
 
 def with_previous(
@@ -80,7 +106,7 @@ def with_previous(
     key: str,
     ts: str,
     cols: list[str],
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add ``prev_<c>``: the value of ``c`` on the previous row of the same key, by ``ts``.
 
@@ -88,7 +114,7 @@ def with_previous(
     the last row of the key's previous block from a one-row-per-block table, so no task ever
     holds a whole key. ``ts`` must be unique per key and not NULL.
     """
-    widths = checked_broadcast(block_widths(df, key, ts, rows_per_block), MAX_BROADCAST_SYMBOLS)
+    widths = block_widths(df, key, ts, rows_per_block)
     rows = df.join(widths.select(key, "_width"), key).withColumn(
         "_blk", F.floor(F.unix_seconds(F.col(ts)) / F.col("_width"))
     )
@@ -119,7 +145,7 @@ def with_lookback(
     key: str,
     ts: str,
     lookback: int,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
     day_sums: Mapping[str, Column] | None = None,
     base: DataFrame | None = None,
 ) -> DataFrame:
@@ -134,9 +160,7 @@ def with_lookback(
     """
     day_sums = dict(day_sums or {})
     cols = series.columns
-    widths = checked_broadcast(
-        block_widths(series, key, ts, rows_per_block, base), MAX_BROADCAST_SYMBOLS
-    )
+    widths = block_widths(series, key, ts, rows_per_block, base)
     epoch = F.unix_seconds(F.col(ts))
     rows = series.join(widths, key).select(
         *cols,

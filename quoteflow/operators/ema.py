@@ -67,7 +67,7 @@ def make_ema_block(fast_span: int, slow_span: int, signal_span: int):
     return ema_block
 
 
-def ema_frame(series: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def ema_frame(series: DataFrame, rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """ema_12, ema_26, macd_ema, signal_ema and hist_ema per (symbol, event_ts)."""
     framed = with_lookback(
         series.select("symbol", "event_ts", "close"),

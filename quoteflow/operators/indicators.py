@@ -83,7 +83,7 @@ def _null_aware_add(a: Column, b: Column) -> Column:
 
 def indicator_frame(
     series: DataFrame,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
     base: DataFrame | None = None,
 ) -> DataFrame:
     """Every intermediate indicator, unrounded, one row per input series row.

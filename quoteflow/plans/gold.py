@@ -18,13 +18,13 @@ from quoteflow.sources.tables import date_clustered_write, table_replace, write_
 
 
 def labelled_indicators(
-    silver: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+    silver: DataFrame, rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK
 ) -> DataFrame:
     """Unrounded indicators, labels and summary for every timed cleaned row."""
     return with_labels(indicator_frame(cleanse.series_base(silver), rows_per_block))
 
 
-def gold_rows(silver: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def gold_rows(silver: DataFrame, rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """The indicator table (21 columns) plus ``event_date`` for partitioning."""
     return gold_projection(labelled_indicators(silver, rows_per_block), keep=["event_date"])
 
@@ -183,7 +183,7 @@ def gold_for_dates(
     silver: DataFrame,
     from_date: dt.date,
     to_date: dt.date,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Indicator rows for event dates ``from_date``..``to_date`` only, equal to a full rebuild.
 
@@ -191,11 +191,11 @@ def gold_for_dates(
     top-k per symbol, cheap to shuffle) and the count of all earlier rows, so tick positions
     stay global. Rows after ``to_date`` are never read.
     """
-    series = cleanse.series_base(silver)
     start = F.lit(from_date).cast("date")
     end = F.lit(to_date).cast("date")
-    in_range = series.where(F.col("event_date").between(start, end))
-    earlier = series.where(F.col("event_date") < start)
+    # Filters on the stored partition column, so the scans prune whole date folders.
+    in_range = cleanse.series_base(silver.where(F.col("event_date").between(start, end)))
+    earlier = cleanse.series_base(silver.where(F.col("event_date") < start))
     latest_first = Window.partitionBy("symbol").orderBy(F.col("event_ts").desc())
     context = (
         earlier.withColumn("_rd", F.row_number().over(latest_first))

@@ -12,7 +12,7 @@ from quoteflow.functions.expressions import epoch_seconds_to_ts, utc_date
 from quoteflow.operators import cleanse
 from quoteflow.schema import QUOTE_FIELD_NAMES
 from quoteflow.sources import bronze, payloads
-from quoteflow.sources.tables import source_table
+from quoteflow.sources.tables import source_table, spread
 from quoteflow.workspace import new_run_dir
 
 LOG = logging.getLogger(__name__)
@@ -22,7 +22,8 @@ RAW_TABLE = "quote_snapshots"
 
 
 def landed_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    return source_table(spark, source_dir, PAYLOAD_TABLE)
+    """The landed payload lines, spread over the cores for parsing."""
+    return spread(source_table(spark, source_dir, PAYLOAD_TABLE))
 
 
 def parsed_payloads(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,3 +61,28 @@ SELECT w.symbol, w.active, coalesce(r.raw_rows, 0) AS raw_rows, coalesce(p.ticks
 FROM watchlist w
 LEFT JOIN raw r ON r.symbol = w.symbol
 LEFT JOIN per_symbol p ON p.symbol = w.symbol"""
+
+SYMBOL_ALIAS_REPORT_SQL = """
+WITH per_symbol AS (
+    SELECT symbol, count(*) AS raw_rows,
+        count(*) FILTER (WHERE regularMarketTime IS NOT NULL AND regularMarketPrice > 0
+                         AND NOT isnan(regularMarketPrice)) AS valid_rows
+    FROM quote_snapshots WHERE symbol IS NOT NULL GROUP BY symbol
+)
+SELECT p.symbol AS raw_symbol, w.symbol AS watched_symbol, p.raw_rows, p.valid_rows
+FROM per_symbol p
+JOIN watchlist w ON replace(upper(trim(p.symbol)), '/', '-') = w.symbol
+WHERE p.symbol <> w.symbol"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH timed AS (
+    SELECT symbol, CAST(make_timestamp(regularMarketTime * 1000000) AS DATE) AS event_date,
+        epoch(ingest_ts)::BIGINT - regularMarketTime AS late
+    FROM quote_snapshots
+    WHERE symbol IS NOT NULL AND regularMarketTime IS NOT NULL AND regularMarketPrice > 0
+      AND NOT isnan(regularMarketPrice)
+      AND regularMarketTime BETWEEN -62135596800 AND 253402300799
+)
+SELECT symbol, event_date, count(*) AS rows, count(*) FILTER (WHERE late > 3600) AS late_rows,
+    max(late) AS max_lateness_seconds, avg(late) AS avg_lateness_seconds
+FROM timed GROUP BY symbol, event_date"""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quoteflow.functions.expressions import epoch_seconds_to_ts, utc_date
+from quoteflow.operators import cleanse
 from quoteflow.operators.blocks import MAX_BROADCAST_SYMBOLS, checked_broadcast, with_previous
 from quoteflow.plans.gold import gold_table
 from quoteflow.plans.silver import materialized_silver, raw_snapshots
@@ -145,4 +147,61 @@ def ingest_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
             "last_event_ts",
             F.coalesce("long_gaps", F.lit(0)).cast("bigint").alias("long_gaps"),
         )
-    )
\ No newline at end of file
+    )
+
+
+# A raw symbol matches a watched one after trimming spaces, upper-casing and using '-' as the
+# separator between asset and quote currency.
+ALIAS_SEPARATORS = "/"
+LATE_AFTER_SECONDS = 3600
+
+
+def normalised_symbol(symbol: Column) -> Column:
+    return F.translate(F.upper(F.trim(symbol)), ALIAS_SEPARATORS, "-")
+
+
+def symbol_alias_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw symbols that differ from a watched symbol only in case, spaces or separator.
+
+    Such rows are kept apart by the exact-symbol rules of the cleaned table; this report sizes
+    them (raw and usable rows) so a normalisation rule can be decided on.
+    """
+    raw = raw_snapshots(spark, source_dir)
+    per_symbol = raw.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count(F.when(cleanse.valid_quote_condition(raw), 1)).alias("valid_rows"),
+    )
+    watch = source_table(spark, source_dir, WATCHLIST_TABLE).select(
+        F.col("symbol").alias("watched_symbol")
+    )
+    return (
+        per_symbol.join(watch, normalised_symbol(F.col("symbol")) == F.col("watched_symbol"))
+        .where(F.col("symbol") != F.col("watched_symbol"))
+        .select(
+            F.col("symbol").alias("raw_symbol"),
+            "watched_symbol",
+            F.col("raw_rows").cast("bigint"),
+            F.col("valid_rows").cast("bigint"),
+        )
+    )
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per symbol and UTC event date: usable timed raw rows and how late they were loaded.
+
+    Lateness is load time minus quote time, in seconds; a row is late when it exceeds an hour.
+    It sizes how far back streamed merges must reach.
+    """
+    raw = raw_snapshots(spark, source_dir)
+    ts = epoch_seconds_to_ts("regularMarketTime")
+    timed = raw.where(cleanse.valid_quote_condition(raw) & ts.isNotNull()).select(
+        "symbol",
+        utc_date(ts).alias("event_date"),
+        (F.unix_seconds("ingest_ts") - F.col("regularMarketTime")).alias("_late"),
+    )
+    return timed.groupBy("symbol", "event_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("_late") > LATE_AFTER_SECONDS, 1)).alias("late_rows"),
+        F.max("_late").alias("max_lateness_seconds"),
+        F.avg("_late").alias("avg_lateness_seconds"),
+    )

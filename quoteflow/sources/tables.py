@@ -71,3 +71,14 @@ def table_replace(
     """Replace a date-partitioned table whole and record its description."""
     date_clustered_write(df, path, date_col, cluster_cols, mode="overwrite")
     write_description(spark, path, description)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core, for CPU-heavy row work on an input read as few splits.
+
+    A small landed file is read as one split, so parsing it would run on one core. Large inputs
+    already arrive in many splits and pass through unchanged.
+    """
+    spark = df.sparkSession
+    cores = int(spark.sparkContext.defaultParallelism)
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -136,7 +136,7 @@ def stream_refresh(
             spark, batch, batch_id, tables["bronze"], tables["quarantine"]
         )
         touched = merge_silver(spark, tables["silver"], new_rows)
-        changed = merge_gold(spark, tables["silver"], tables["gold"], touched)
+        changed = merge_gold(spark, tables["silver"], tables["gold"], touched, new_rows)
         LOG.info("micro-batch %d: dates %s touched, %s rewritten", batch_id, touched, changed)
         if after_batch is not None:
             after_batch(batch_id)

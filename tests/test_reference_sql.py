@@ -21,6 +21,8 @@ RAW_JOBS = [
     (gold.gold_rebuild, indicator_sql.GOLD_ROWS_SQL),
     (reports.ingest_coverage, report_sql.INGEST_COVERAGE_SQL),
     (reports.golden_death_cross, report_sql.GOLDEN_DEATH_CROSS_SQL),
+    (reports.symbol_alias_report, report_sql.SYMBOL_ALIAS_REPORT_SQL),
+    (reports.late_arrival_profile, report_sql.LATE_ARRIVAL_PROFILE_SQL),
 ]
 
 INDICATOR_JOBS = [

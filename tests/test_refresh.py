@@ -45,7 +45,7 @@ def test_replayed_batch_changes_only_the_raw_table(spark, small_dir):
             F.col("load_id") == load_id
         )
         touched = refresh.merge_silver(spark, silver_path, new_rows)
-        changed = refresh.merge_gold(spark, silver_path, gold_path, touched)
+        changed = refresh.merge_gold(spark, silver_path, gold_path, touched, new_rows)
         snapshot = spark.read.parquet(gold_path).select(*GOLD_COLUMN_NAMES).toPandas()
         if before is not None:
             assert changed == []
