@@ -77,12 +77,13 @@ WHERE p.symbol <> w.symbol"""
 LATE_ARRIVAL_PROFILE_SQL = """
 WITH timed AS (
     SELECT symbol, CAST(make_timestamp(regularMarketTime * 1000000) AS DATE) AS event_date,
-        epoch(ingest_ts)::BIGINT - regularMarketTime AS late
+        epoch_us(ingest_ts) - regularMarketTime * 1000000 AS late_us
     FROM quote_snapshots
     WHERE symbol IS NOT NULL AND regularMarketTime IS NOT NULL AND regularMarketPrice > 0
       AND NOT isnan(regularMarketPrice)
       AND regularMarketTime BETWEEN -62135596800 AND 253402300799
 )
-SELECT symbol, event_date, count(*) AS rows, count(*) FILTER (WHERE late > 3600) AS late_rows,
-    max(late) AS max_lateness_seconds, avg(late) AS avg_lateness_seconds
+SELECT symbol, event_date, count(*) AS rows,
+    count(*) FILTER (WHERE late_us > 3600000000) AS late_rows,
+    max(late_us) / 1e6 AS max_lateness_seconds, avg(late_us) / 1e6 AS avg_lateness_seconds
 FROM timed GROUP BY symbol, event_date"""

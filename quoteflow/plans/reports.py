@@ -197,11 +197,11 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     timed = raw.where(cleanse.valid_quote_condition(raw) & ts.isNotNull()).select(
         "symbol",
         utc_date(ts).alias("event_date"),
-        (F.unix_seconds("ingest_ts") - F.col("regularMarketTime")).alias("_late"),
+        (F.unix_micros("ingest_ts") - F.col("regularMarketTime") * 1_000_000).alias("_late_us"),
     )
     return timed.groupBy("symbol", "event_date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("_late") > LATE_AFTER_SECONDS, 1)).alias("late_rows"),
-        F.max("_late").alias("max_lateness_seconds"),
-        F.avg("_late").alias("avg_lateness_seconds"),
+        F.count(F.when(F.col("_late_us") > LATE_AFTER_SECONDS * 1_000_000, 1)).alias("late_rows"),
+        (F.max("_late_us") / 1e6).alias("max_lateness_seconds"),
+        (F.avg("_late_us") / 1e6).alias("avg_lateness_seconds"),
     )
