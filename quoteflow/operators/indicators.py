@@ -124,15 +124,15 @@ def indicator_frame(
             finite(F.abs(F.col("low") - F.col("prev_close"))),
         ).alias("true_range"),
         _avg("close", FAST_MA).alias("sma_12"),
-        _avg("close", BAND_ROWS).alias("sma_20"),
         _avg("close", SLOW_MA).alias("sma_26"),
+        # The 20-row frame holds only four aggregates: a sliding frame re-aggregates every
+        # row for every aggregate it holds. The mean of close is the sum over the row count;
+        # ticks in a frame are consecutive integers, so their mean and variance are closed
+        # forms; the population variance of close follows from the sample deviation.
         F.sum("close").over(frame(BAND_ROWS)).alias("_sum_20"),
         F.row_number().over(_ordered()).alias("_pos"),
         finite(F.stddev_samp("close").over(frame(BAND_ROWS))).alias("stddev_20"),
         finite(F.covar_pop("tick_index", "close").over(frame(TREND_ROWS))).alias("_cov_xc"),
-        finite(F.var_pop("tick_index").over(frame(TREND_ROWS))).alias("_var_x"),
-        finite(F.var_pop("close").over(frame(TREND_ROWS))).alias("_var_c"),
-        finite(F.avg("tick_index").over(frame(TREND_ROWS))).alias("_mean_x"),
         _avg("volume", VOLUME_ROWS).alias("_mean_vol"),
         _null_aware_add(F.col("_pre_pv"), F.sum(F.when(own, pv)).over(_day_running())).alias(
             "_sum_pv"
@@ -144,6 +144,16 @@ def indicator_frame(
 
     # Level 2: averages of level-1 values and row-local combinations.
     macd = finite(F.col("sma_12") - F.col("sma_26"))
+    rows_20 = F.least(F.col("_pos"), F.lit(BAND_ROWS)).cast("double")
+    lvl1 = lvl1.select(
+        "*",
+        finite(F.col("_sum_20") / rows_20).alias("sma_20"),
+        (F.col("tick_index") - (rows_20 - 1.0) / 2.0).alias("_mean_x"),
+        ((rows_20 * rows_20 - 1.0) / 12.0).alias("_var_x"),
+        finite(F.col("stddev_20") * F.col("stddev_20") * (rows_20 - 1.0) / rows_20).alias(
+            "_var_c"
+        ),
+    )
     lvl2 = lvl1.select(
         "*",
         _long_average(LONG_MA, BAND_ROWS).alias("sma_200"),
