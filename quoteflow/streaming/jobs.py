@@ -28,7 +28,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quoteflow.functions.expressions import utc_date
 from quoteflow.operators import cleanse
+from quoteflow.operators.blocks import MAX_BROADCAST_SYMBOLS, checked_broadcast
 from quoteflow.plans.refresh import merge_gold, merge_silver
 from quoteflow.plans.reports import signal_change_rows
 from quoteflow.schema import GOLD_COLUMN_NAMES
@@ -122,7 +124,7 @@ def stream_refresh(
     checkpoint_dir: str,
     trigger: str = DEFAULT_TRIGGER,
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
-    after_batch: Callable[[int], None] | None = None,
+    after_batch: Callable[[int, DataFrame, list], None] | None = None,
 ) -> StreamingQuery:
     """Append each micro-batch, then merge it into existing cleaned and indicator tables.
 
@@ -139,7 +141,7 @@ def stream_refresh(
         changed = merge_gold(spark, tables["silver"], tables["gold"], touched, new_rows)
         LOG.info("micro-batch %d: dates %s touched, %s rewritten", batch_id, touched, changed)
         if after_batch is not None:
-            after_batch(batch_id)
+            after_batch(batch_id, new_rows, touched)
 
     return _start(
         landed_stream(spark, landing_dir, files_per_trigger),
@@ -157,13 +159,22 @@ def version_path(root: str, batch_id: int) -> str:
     return f"{root}/v={batch_id:09d}"
 
 
-def read_newest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest version of a versioned table, or None before the first one is written."""
+def read_newest_version(
+    spark: SparkSession, root: str, below: int | None = None
+) -> DataFrame | None:
+    """The newest version of a versioned table (older than ``below`` if given), or None.
+
+    A retried micro-batch reads the version before its own, never the one it rewrites.
+    """
     stored = bronze.stored_schema(spark, root)
     if stored is None:
         return None
     table = spark.read.parquet(root)
+    if below is not None:
+        table = table.where(F.col("v") < below)
     newest = table.agg(F.max("v")).first()[0]
+    if newest is None:
+        return None
     return table.where(F.col("v") == newest).drop("v")
 
 
@@ -199,7 +210,7 @@ def stream_latest_quote(
     def handle(batch: DataFrame, batch_id: int) -> None:
         judged = payloads.with_verdicts(payloads.parse_payloads(batch))
         typed = cleanse.typed_valid_rows(payloads.accepted_rows(judged)).drop("_raw_time")
-        previous = read_newest_version(spark, state_path)
+        previous = read_newest_version(spark, state_path, below=batch_id)
         candidates = typed.select(*cleanse.SILVER_RANK_ORDER, "symbol", "event_ts")
         if previous is not None:
             candidates = candidates.unionByName(previous)
@@ -230,21 +241,57 @@ def stream_signal_alerts(
 ) -> StreamingQuery:
     """Keep the list of trading-label changes current as quotes stream in.
 
-    Runs the streamed refresh and, after each micro-batch, writes the change list of the
-    updated indicator table as a new version under ``tables["alerts"]``, so a late row that
-    alters earlier labels also corrects the alerts.
+    Runs the streamed refresh and, after each micro-batch with timed rows, writes the next
+    version of the change list under ``tables["alerts"]``: the changes of the symbols that
+    received rows are recomputed from the earliest touched date (a late row can alter later
+    labels), the rest is carried over from the previous version.
     """
 
-    def publish(batch_id: int) -> None:
-        gold = spark.read.parquet(tables["gold"]).select(*GOLD_COLUMN_NAMES)
-        signal_change_rows(gold).write.mode("overwrite").parquet(
-            version_path(tables["alerts"], batch_id)
-        )
+    def publish(batch_id: int, new_rows: DataFrame, touched: list) -> None:
+        merge_alerts(spark, tables["gold"], tables["alerts"], batch_id, new_rows, touched)
 
     return stream_refresh(
         spark, landing_dir, tables, checkpoint_dir, trigger, files_per_trigger, after_batch=publish
     )
 
 
+def merge_alerts(
+    spark: SparkSession,
+    gold_path: str,
+    alerts_root: str,
+    batch_id: int,
+    new_rows: DataFrame,
+    touched: list,
+) -> None:
+    """Write the change list after a merge of ``new_rows`` that touched the dates ``touched``."""
+    gold = spark.read.parquet(gold_path).select(*GOLD_COLUMN_NAMES, "event_date")
+    previous = read_newest_version(spark, alerts_root, below=batch_id)
+    if previous is None:
+        fresh = signal_change_rows(gold)
+    elif not [d for d in touched if d is not None]:
+        return
+    else:
+        since = F.lit(min(d for d in touched if d is not None))
+        timed = cleanse.typed_valid_rows(new_rows).where(F.col("event_ts").isNotNull())
+        keys = checked_broadcast(timed.select("symbol").distinct(), MAX_BROADCAST_SYMBOLS)
+        touched = gold.join(keys, "symbol", "left_semi")
+        newest_first = Window.partitionBy("symbol").orderBy(F.col("event_ts").desc())
+        last_before = (
+            touched.where(F.col("event_date") < since)
+            .withColumn("_rn", F.row_number().over(newest_first))
+            .where(F.col("_rn") == 1)
+            .drop("_rn")
+        )
+        recent = touched.where(F.col("event_date") >= since)
+        changes = signal_change_rows(recent.unionByName(last_before)).where(
+            utc_date("event_ts") >= since
+        )
+        kept = previous.join(keys, "symbol", "left_anti").unionByName(
+            previous.join(keys, "symbol", "left_semi").where(utc_date("event_ts") < since)
+        )
+        fresh = kept.unionByName(changes)
+    fresh.write.mode("overwrite").parquet(version_path(alerts_root, batch_id))
+
+
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     return read_newest_version(spark, alerts_path)
