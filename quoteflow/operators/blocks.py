@@ -35,7 +35,7 @@ BLOCK_WIDTHS = [SECONDS_PER_DAY * (2**k) for k in range(10, -1, -1)] + [
 
 # Rows per block: chosen from the data (about four blocks per core) within these bounds, unless
 # the caller fixes it.
-MIN_ROWS_PER_BLOCK = 2_000
+MIN_ROWS_PER_BLOCK = 50_000
 MAX_ROWS_PER_BLOCK = 250_000
 BLOCKS_PER_CORE = 4
 DEFAULT_ROWS_PER_BLOCK: int | None = None
