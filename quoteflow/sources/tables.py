@@ -79,6 +79,10 @@ def spread(df: DataFrame) -> DataFrame:
     A small landed file is read as one split, so parsing it would run on one core. Large inputs
     already arrive in many splits and pass through unchanged.
     """
-    spark = df.sparkSession
-    cores = int(spark.sparkContext.defaultParallelism)
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = int(df.sparkSession.sparkContext.defaultParallelism)
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) leave the split count to Spark.
+        return df
+    return df.repartition(cores) if splits < cores else df

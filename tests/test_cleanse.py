@@ -46,10 +46,6 @@ def dirty_bronze(spark):
 
 def test_dirty_rows_become_four_cleaned_rows(spark):
     silver = cleanse.silver_rows(dirty_bronze(spark)).toPandas()
-    got = sorted(
-        (r.symbol, r.close, None if r.volume != r.volume else r.volume, r.event_ts)
-        for r in silver.astype(object).where(silver.notna(), None).itertuples()
-    )
     assert len(silver) == 4
     kept = {(r.symbol, r.close) for r in silver.itertuples()}
     assert kept == {("AAA", 101.0), ("AAA", 103.0), ("AAA", 104.0), ("BBB", 8.0)}
@@ -59,7 +55,6 @@ def test_dirty_rows_become_four_cleaned_rows(spark):
     assert first["event_ts"].to_pydatetime().replace(tzinfo=None) == dt.datetime(2024, 1, 1)
     assert first["volume"] == 30
     assert silver[silver["close"] == 103.0]["volume"].isna().all()
-    assert got
 
 
 def test_gold_drops_the_untimed_row(spark):
