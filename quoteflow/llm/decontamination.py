@@ -27,25 +27,22 @@ UNITS = (
     "ml|l|liter|liters|litre|litres|gallon|gallons|s|sec|min|h|hr|second|seconds|minute|minutes|"
     "hour|hours|day|days|week|weeks|month|months|year|years|dollar|dollars|euro|euros|cent|cents|percent"
 )
-#: Each pattern replaces part of one word, so that words and template words stay in step.
-TEMPLATE = (
-    (r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER),
-    (rf"(?<=>[ \t-\r])(?:{UNITS})(?![\p{{L}}<])", UNIT),
-    # A capital after a word that ends no sentence.
-    (r"(?<=[^.!?:\s][ \t-\r])\p{Lu}[\p{L}'-]*", NAME),
-)
+#: The patterns replace parts of single words, so that words and template words stay in step.
+NUMBERS = r"[0-9]+(?:[.,:/][0-9]+)*"
+UNITS_AFTER = rf"(?<=>[ \t-\r])(?:{UNITS})(?![\p{{L}}<])"
+#: A capital after a word that ends no sentence.
+NAMES = r"\p{Lu}(?<=[^.!?:\s][ \t-\r]\p{Lu})[\p{L}'-]*"
 
 
 def template(text: Column) -> Column:
     """The template of a text."""
-    for pattern, placeholder in TEMPLATE:
-        text = F.regexp_replace(text, pattern, placeholder)
-    return F.lower(text)
+    measured = F.regexp_replace(F.regexp_replace(text, NUMBERS, NUMBER), UNITS_AFTER, UNIT)
+    return F.lower(F.regexp_replace(F.when(text.rlike("[0-9]"), measured).otherwise(text), NAMES, NAME))
 
 
 def words(text: Column) -> Column:
     """The words of a text as an array."""
-    return F.split(F.regexp_replace(text, rf"^{WORD_SEPARATORS}|{WORD_SEPARATORS}$", ""), WORD_SEPARATORS)
+    return F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), WORD_SEPARATORS)
 
 
 def template_windows(texts: DataFrame, window: int) -> DataFrame:
@@ -53,19 +50,23 @@ def template_windows(texts: DataFrame, window: int) -> DataFrame:
 
     The key also covers, for each slot of the window, the place of the first one with its value.
     """
-    split = texts.select("id", words(F.col("text")).alias("plain"), words(template(F.col("text"))).alias("parts"))
+    split = texts.select("id", "text", words(template(F.col("text"))).alias("parts"))
     value = F.transform(
-        F.arrays_zip("plain", "parts"), lambda w: F.when(w["parts"].contains("<"), F.lower(w["plain"]))
+        F.arrays_zip(words(F.col("text")).alias("plain"), F.col("parts")),
+        lambda w: F.when(w["parts"].contains("<"), F.lower(w["plain"])),
     )
     has_slots = F.exists("parts", lambda part: part.contains("<"))
-    split = split.where(F.size("parts") >= window).select("id", "parts", F.when(has_slots, value).alias("slots"))
+    split = split.select(
+        "id", F.transform("parts", lambda part: F.xxhash64(part)).alias("parts"), F.when(has_slots, value).alias("slots")
+    )
 
     def key(at: Column) -> Column:
         slots = F.slice("slots", at, window)
         return F.xxhash64(F.slice("parts", at, window), F.transform(slots, lambda v: F.array_position(slots, v)))
 
-    keys = F.transform(F.sequence(F.lit(1), F.size("parts") - window + 1), key)
-    return split.select("id", F.posexplode(keys).alias("at", "key"))
+    places = F.when(F.size("parts") >= window, F.sequence(F.lit(1), F.size("parts") - window + 1))
+    # A plain explode would make Spark compute the keys twice, first to see if there are any.
+    return split.select("id", F.posexplode_outer(F.transform(places, key)).alias("at", "key"))
 
 
 def contaminated(
@@ -80,7 +81,7 @@ def contaminated(
     """
 
     items = template_windows(benchmark.select(F.col("item_id").alias("id"), "text"), window)
-    items = items.select(F.col("id").alias("item_id"), "key").distinct()
+    items = items.where("key is not null").select(F.col("id").alias("item_id"), "key").distinct()
     items = items.join(items.groupBy("item_id").agg(F.count("*").alias("item_windows")), "item_id")
     if items.count() <= BROADCAST_ROWS:
         items = F.broadcast(items)
