@@ -45,7 +45,7 @@ class ChunkEncoder:
     are forgotten after each call.
     """
 
-    def __init__(self, tokenizer_json: str, max_cached: int = 800_000):
+    def __init__(self, tokenizer_json: str, max_cached: int = 1_200_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
