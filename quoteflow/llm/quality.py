@@ -8,6 +8,7 @@ the raw output into a probability.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -50,8 +51,8 @@ def statistics(text: str | None) -> list[float]:
     shares = np.bincount(data, minlength=256) @ GROUPS / max(1, len(data))
     repeats = sum(map(operator.eq, words, words[1:])) / n
     return [
-        np.log1p(len(words)), np.log1p(len(data) / n), len(set(words)) / n, repeats,
-        len(set(lines)) / len(lines), *np.sqrt(shares),
+        math.log1p(len(words)), math.log1p(len(data) / n), len(set(words)) / n, repeats,
+        len(set(lines)) / len(lines), *np.sqrt(shares).tolist(),
     ]
 
 
