@@ -19,8 +19,10 @@ MAX_EPOCH_SECONDS = 253402300799
 _LONG_MIN_AS_DOUBLE = -9.223372036854775808e18
 _LONG_MAX_AS_DOUBLE = 9.223372036854775807e18
 
+NOISE_DIGITS = 14
+
 # Text that counts as a plain decimal number: optional sign, digits, optional fraction and exponent.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -74,11 +76,10 @@ def utc_date(ts: str | Column) -> Column:
 def round_half_away(c: str | Column, digits: int) -> Column:
     """Round a double half away from zero to ``digits`` decimals; non-finite becomes NULL.
 
-    The value goes through ``decimal(38, 9)`` so that the rounding acts on decimal digits and not
-    on the binary expansion of the double.
+    Spark rounds the shortest decimal text of a double, not its binary expansion. Noise in the
+    last bits, beyond ``NOISE_DIGITS`` decimals, doesn't decide a tie.
     """
-    d = finite(c).try_cast("decimal(38,9)")
-    return F.round(d, digits).cast("double")
+    return F.round(F.round(finite(c), NOISE_DIGITS), digits)
 
 
 def fixed_decimals_text(c: str | Column, digits: int) -> Column:
@@ -86,8 +87,8 @@ def fixed_decimals_text(c: str | Column, digits: int) -> Column:
 
     A value that rounds to zero prints without a minus sign.
     """
-    d = finite(c).try_cast("decimal(38,9)")
-    return F.round(d, digits).cast(f"decimal(38,{digits})").cast("string")
+    rounded = round_half_away(c, digits) + 0.0
+    return F.when(rounded.isNotNull(), F.format_string(f"%.{digits}f", rounded))
 
 
 def is_plain_decimal(text: str | Column) -> Column:

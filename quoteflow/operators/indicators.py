@@ -81,6 +81,10 @@ def _null_aware_add(a: Column, b: Column) -> Column:
     )
 
 
+def _at_most_one(c: Column) -> Column:
+    return F.when(c > 1.0, F.lit(1.0)).otherwise(c)
+
+
 def indicator_frame(
     series: DataFrame,
     rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
@@ -165,9 +169,10 @@ def indicator_frame(
         finite(F.col("sma_20") + BAND_WIDTH_SD * F.col("stddev_20")).alias("upper"),
         finite(F.col("sma_20") - BAND_WIDTH_SD * F.col("stddev_20")).alias("lower"),
         finite(safe_div("_cov_xc", "_var_x")).alias("slope"),
-        finite(safe_div(F.col("_cov_xc") * F.col("_cov_xc"), F.col("_var_x") * F.col("_var_c"))).alias(
-            "r2"
-        ),
+        # Floating-point noise can lift the squared correlation of a perfect line above 1.
+        _at_most_one(
+            finite(safe_div(F.col("_cov_xc") * F.col("_cov_xc"), F.col("_var_x") * F.col("_var_c")))
+        ).alias("r2"),
         finite(safe_div(F.col("close") - F.col("sma_20"), "stddev_20")).alias("z_score"),
         finite(safe_div("volume", "_mean_vol")).alias("relative_volume"),
         finite(safe_div(F.col("close") - F.col("sma_200"), "sma_200") * 100.0).alias("dist_ma200_pct"),

@@ -134,7 +134,7 @@ l2 AS (
         sma_20 - 2 * stddev_20 AS lower,
         cov_xc / NULLIF(var_x, 0) AS slope,
         CASE WHEN isfinite(cov_xc * cov_xc / NULLIF(var_x * var_c, 0))
-             THEN cov_xc * cov_xc / NULLIF(var_x * var_c, 0) END AS r2,
+             THEN least(cov_xc * cov_xc / NULLIF(var_x * var_c, 0), 1.0) END AS r2,
         CASE WHEN isfinite((close - sma_20) / NULLIF(stddev_20, 0))
              THEN (close - sma_20) / NULLIF(stddev_20, 0) END AS z_score,
         CASE WHEN isfinite(volume / NULLIF(mean_vol, 0)) THEN volume / NULLIF(mean_vol, 0) END
@@ -182,19 +182,19 @@ labelled AS (
                  THEN 'VENDA (Tendência)'
              ELSE 'NEUTRO' END AS decision_signal,
         'Ativo ' || symbol
-            || '. $' || CAST(CAST(round(TRY_CAST(close AS DECIMAL(38, 9)), 2) AS DECIMAL(38, 2)) AS VARCHAR)
-            || '. RSI: ' || CAST(CAST(round(TRY_CAST(rsi AS DECIMAL(38, 9)), 0) AS DECIMAL(38, 0)) AS VARCHAR)
-            || '. MACD Hist: ' || CAST(CAST(round(TRY_CAST(macd_hist AS DECIMAL(38, 9)), 2) AS DECIMAL(38, 2)) AS VARCHAR)
-            || '. Volatilidade (ATR): ' || CAST(CAST(round(TRY_CAST(atr AS DECIMAL(38, 9)), 2) AS DECIMAL(38, 2)) AS VARCHAR)
-            || '. Z-Score: ' || CAST(CAST(round(TRY_CAST(z_score AS DECIMAL(38, 9)), 2) AS DECIMAL(38, 2)) AS VARCHAR)
-            || '. Tendência (Slope): ' || CAST(CAST(round(TRY_CAST(slope AS DECIMAL(38, 9)), 4) AS DECIMAL(38, 4)) AS VARCHAR)
+            || '. $' || CAST(CAST(round(round(TRY_CAST(CAST(close AS VARCHAR) AS DECIMAL(38, 18)), 14), 2) AS DECIMAL(38, 2)) AS VARCHAR)
+            || '. RSI: ' || CAST(CAST(round(round(TRY_CAST(CAST(rsi AS VARCHAR) AS DECIMAL(38, 18)), 14), 0) AS DECIMAL(38, 0)) AS VARCHAR)
+            || '. MACD Hist: ' || CAST(CAST(round(round(TRY_CAST(CAST(macd_hist AS VARCHAR) AS DECIMAL(38, 18)), 14), 2) AS DECIMAL(38, 2)) AS VARCHAR)
+            || '. Volatilidade (ATR): ' || CAST(CAST(round(round(TRY_CAST(CAST(atr AS VARCHAR) AS DECIMAL(38, 18)), 14), 2) AS DECIMAL(38, 2)) AS VARCHAR)
+            || '. Z-Score: ' || CAST(CAST(round(round(TRY_CAST(CAST(z_score AS VARCHAR) AS DECIMAL(38, 18)), 14), 2) AS DECIMAL(38, 2)) AS VARCHAR)
+            || '. Tendência (Slope): ' || CAST(CAST(round(round(TRY_CAST(CAST(slope AS VARCHAR) AS DECIMAL(38, 18)), 14), 4) AS DECIMAL(38, 4)) AS VARCHAR)
             || '. O mercado está em ' || regime || '.' AS summary
     FROM ind
 )"""
 
 
 def _rounded(expr: str, digits: int) -> str:
-    return f"CAST(round(TRY_CAST({expr} AS DECIMAL(38, 9)), {digits}) AS DOUBLE)"
+    return f"CAST(round(round(TRY_CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)), 14), {digits}) AS DOUBLE)"
 
 
 # The indicator table, measures rounded half away from zero.

@@ -70,7 +70,9 @@ def load_payloads(
         skipped = Observation(f"skipped_{load_id}")
         payloads.rejected_rows(judged).observe(
             skipped, F.count(F.when(F.col("reason") == "not_object", 1)).alias("lines")
-        ).write.mode("append").parquet(quarantine_path)
+        ).withColumn("load_id", F.lit(load_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("load_id").parquet(quarantine_path)
         rejected = verdicts.where(~F.col("accepted")).count()
         report = {
             "rows_appended": appended,
@@ -108,9 +110,8 @@ def extract_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 def rejected_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarantined lines: not JSON objects, or in a batch rejected for a bad value."""
     run_dir, _ = loaded_run(spark, source_dir, "rejected_payloads")
-    return spark.read.parquet(f"{run_dir}/quarantine").select(
-        "payload_id", "batch_file", "payload", "reason"
-    )
+    columns = "payload_id bigint, batch_file string, payload string, reason string"
+    return spark.read.schema(columns).parquet(f"{run_dir}/quarantine")
 
 
 def ingest_day_partition(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,8 +30,13 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from quoteflow.sources.payloads import BRONZE_SCHEMA
+
 LOG = logging.getLogger(__name__)
 
+# What reading a folder that is missing or holds no data files raises.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 PARTITION_COLUMNS = ["ingest_date", "load_id"]
 
 
@@ -43,12 +48,18 @@ def stored_schema(spark: SparkSession, path: str) -> StructType | None:
     """The raw table's merged schema, or None when the table does not exist yet."""
     try:
         return spark.read.option("mergeSchema", "true").parquet(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE:
+            return None
+        raise
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    """The raw table; without any rows when no load has appended to it yet."""
+    schema = stored_schema(spark, path)
+    if schema is None:
+        return spark.createDataFrame([], BRONZE_SCHEMA)
+    return spark.read.schema(schema).parquet(path)
 
 
 def type_conflicts(stored: StructType | None, batch: StructType) -> list[str]:

@@ -35,9 +35,18 @@ BRONZE_PAYLOAD_COLUMNS = (
     + ["currency", "quoteType", "shortName", "description", "priceHint", "maxSupply", "tags", "venue", "tradeable"]
 )
 
+# The raw table's columns, for a table that holds no load yet.
+_TYPES = {n: "string" if t == "json" else t for n, t in PAYLOAD_FIELDS}
+BRONZE_SCHEMA = "payload_id bigint, ingest_ts timestamp, " + "".join(
+    f"`{n}` {_TYPES[n]}, " for n in BRONZE_PAYLOAD_COLUMNS[3:]
+) + "batch_file string, ingest_date date, load_id string"
+
 # Largest number of load batches whose verdicts are broadcast to every task.
 MAX_BROADCAST_BATCHES = 5_000_000
 
+# Number words that payloads use and strict JSON lacks.
+_NON_FINITE = r":\s*[+-]?(NaN|INF|Infinity)\b"
+
 _NUMERIC_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
@@ -89,10 +98,15 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         "batch_file",
         "payload",
         F.from_json(
-            "payload", _parse_schema(), {"columnNameOfCorruptRecord": CORRUPT}
+            "payload",
+            _parse_schema(),
+            {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"},
         ).alias("_p"),
     )
-    valid = F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
+    # The parser stops after the first object; in brackets, anything behind it shows.
+    bracketed = F.concat(F.lit("["), F.regexp_replace("payload", _NON_FINITE, ": null"), F.lit("]"))
+    one_object = F.coalesce(F.json_array_length(bracketed) == 1, F.lit(False))
+    valid = F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull() & one_object
     values: list[Column] = []
     bad: list[Column] = []
     for name, target in PAYLOAD_FIELDS:

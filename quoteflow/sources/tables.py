@@ -41,12 +41,12 @@ def date_clustered_write(
 ) -> None:
     """Write ``df`` partitioned by ``date_col`` and clustered by ``cluster_cols``.
 
-    With ``dynamic`` the overwrite replaces only the date partitions present in ``df``.
+    With ``dynamic`` the overwrite replaces only the date partitions present in ``df``; without
+    it, all of them, whatever the session's own setting.
     """
+    overwritten = "dynamic" if dynamic else "static"
     writer = clustered(df, date_col, cluster_cols).write.mode(mode).partitionBy(date_col)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", overwritten).parquet(path)
 
 
 def write_description(spark: SparkSession, path: str, description: str) -> None:
