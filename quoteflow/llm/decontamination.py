@@ -62,7 +62,9 @@ def template_windows(texts: DataFrame, window: int) -> DataFrame:
 
     def key(at: Column) -> Column:
         slots = F.slice("slots", at, window)
-        return F.xxhash64(F.slice("parts", at, window), F.transform(slots, lambda v: F.array_position(slots, v)))
+        same = F.transform(slots, lambda v: F.array_position(slots, v))
+        # Most windows have no slot, and looking for one is much cheaper than comparing them.
+        return F.xxhash64(F.slice("parts", at, window), F.when(F.exists(slots, lambda v: v.isNotNull()), same))
 
     places = F.when(F.size("parts") >= window, F.sequence(F.lit(1), F.size("parts") - window + 1))
     # A plain explode would make Spark compute the keys twice, first to see if there are any.
