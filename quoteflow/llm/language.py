@@ -3,8 +3,8 @@
 Each language gets an interpolated Kneser-Ney model of the characters inside words. All models
 share sorted arrays of n-gram hashes, with one column per language, so that one binary search
 answers for every language. A text is given to the language with the lowest cross-entropy per
-character. It is rejected if that is no lower than what a model typically gives to text of
-another language.
+character. It is rejected if that is well above what a model typically gives to text of another
+language, so that a short text with a long password in it still passes.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 START, END = 2, 3
 #: Probability of a character that no model has seen.
 UNIFORM = 1 / 65_536
+#: A text is rejected from this many times the mean cross-entropy of other languages' texts on.
+FOREIGN = 1.3
 #: How sharply the score falls as another language comes close, per nat and character.
 SHARPNESS = 8.0
 
@@ -135,7 +137,7 @@ class LanguageModel:
             [entropy[x][:, i] for x in languages if x != own and len(entropy[x])]
             for i, own in enumerate(languages)
         ]
-        model.limits = np.array([np.mean(np.concatenate(f)) if f else -np.log(UNIFORM) for f in foreign])
+        model.limits = np.array([FOREIGN * np.mean(np.concatenate(f)) if f else -np.log(UNIFORM) for f in foreign])
         return model
 
     def _costs(self, grams: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarray:
