@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.expressions import epoch_seconds_to_ts, utc_date
@@ -66,7 +66,9 @@ def load_payloads(
     try:
         verdicts = payloads.batch_verdicts(parsed).persist(StorageLevel.MEMORY_AND_DISK)
         judged = payloads.with_verdicts(parsed, verdicts)
-        appended = bronze.bronze_append(spark, payloads.accepted_rows(judged), bronze_path, load_id)
+        stored = bronze.stored_schema(spark, bronze_path)
+        rows = payloads.accepted_rows(judged, stored, widen=True)
+        appended = bronze.bronze_append(spark, rows, bronze_path, load_id)
         skipped = Observation(f"skipped_{load_id}")
         payloads.rejected_rows(judged).observe(
             skipped, F.count(F.when(F.col("reason") == "not_object", 1)).alias("lines")
@@ -86,6 +88,37 @@ def load_payloads(
     return report
 
 
+def undeclared_field_report(spark: SparkSession, landed: DataFrame) -> DataFrame:
+    """Load ``landed`` lines, then list the raw columns that came from keys nobody declared.
+
+    Per column: its type, the rows that hold a value, and when the first of them landed.
+    """
+    run_dir = new_run_dir(spark, "new_fields")
+    load_payloads(spark, landed, f"{run_dir}/bronze", "new_fields", f"{run_dir}/quarantine")
+    raw = bronze.read_bronze(spark, f"{run_dir}/bronze")
+    declared = {*payloads.BRONZE_PAYLOAD_COLUMNS, "batch_file", "load_id"}
+    added = [f for f in raw.schema.fields if f.name not in declared]
+    measures = [
+        F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.count(_column(f.name)).alias("filled_rows"),
+            F.min(F.when(_column(f.name).isNotNull(), F.col("ingest_ts"))).alias("first_landed_ts"),
+        )
+        for f in added
+    ]
+    if not measures:
+        return spark.createDataFrame(
+            [],
+            "column_name string, data_type string, filled_rows bigint, first_landed_ts timestamp",
+        )
+    return raw.agg(F.array(*measures).alias("columns")).select(F.inline("columns"))
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def loaded_run(spark: SparkSession, source_dir: str, job: str) -> tuple[str, dict[str, int]]:
     """Load ``quote_payloads`` of ``source_dir`` into a fresh raw table; returns its run folder."""
     run_dir = new_run_dir(spark, job)
@@ -164,3 +197,55 @@ def schema_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.selectExpr(
         f"stack({len(names)}, {stack}) as (column_name, data_type, filled_rows)"
     ).select("column_name", "data_type", F.col("filled_rows").cast("bigint"))
+
+
+def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per load run, as stored for monitoring: what it appended, rejected and skipped.
+
+    Runs start every minute and load the batches that were complete in it. The figures are read
+    from what the load stored (raw table and quarantine), so a run that appends nothing still has
+    its row. The report is partitioned by day; writing a day again replaces its rows.
+    """
+    run_dir, _ = loaded_run(spark, source_dir, "load_report")
+    count = F.count(F.lit(1))
+    landed = source_table(spark, source_dir, PAYLOAD_TABLE).groupBy("batch_file").agg(
+        F.date_trunc("minute", F.max("landed_ts")).alias("run_ts"), count.alias("lines")
+    )
+    appended = bronze.read_bronze(spark, f"{run_dir}/bronze").groupBy("batch_file").agg(
+        count.alias("rows_appended")
+    )
+    quarantine = spark.read.schema("batch_file string, reason string").parquet(
+        f"{run_dir}/quarantine"
+    )
+    left_out = quarantine.groupBy("batch_file").agg(
+        F.count_if(F.col("reason") == "not_object").alias("lines_skipped"),
+        F.count_if(F.col("reason") == "batch_rejected").alias("lines_rejected"),
+    )
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+
+    runs = (
+        landed.join(appended, "batch_file", "left")
+        .join(left_out, "batch_file", "left")
+        .groupBy("run_ts")
+        .agg(
+            count.alias("batches"),
+            F.count_if(F.col("lines_rejected") > 0).alias("batches_rejected"),
+            *map(total, ("lines", "lines_skipped", "lines_rejected", "rows_appended")),
+        )
+        .withColumn("run_date", utc_date("run_ts"))
+    )
+    # Rows so far: those of earlier days, from one row per day, and those of the day's own runs.
+    days = runs.groupBy("run_date").agg(F.sum("rows_appended").alias("_rows"))
+    earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("run_date", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    snapshots = source_table(spark, source_dir, RAW_TABLE).count()
+    in_day = Window.partitionBy("run_date").orderBy("run_ts")
+    so_far = F.lit(snapshots) + F.col("_before") + F.sum("rows_appended").over(in_day)
+    report = runs.join(before, "run_date").withColumn("raw_rows", so_far).drop("_before")
+    path = f"{run_dir}/load_report"
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "run_date"
+    ).parquet(path)
+    return spark.read.schema(report.schema).parquet(path).drop("run_date")

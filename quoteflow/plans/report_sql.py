@@ -87,3 +87,29 @@ SELECT symbol, event_date, count(*) AS rows,
     count(*) FILTER (WHERE late_us > 3600000000) AS late_rows,
     max(late_us) / 1e6 AS max_lateness_seconds, avg(late_us) / 1e6 AS avg_lateness_seconds
 FROM timed GROUP BY symbol, event_date"""
+
+PRICE_BARS_SQL = "WITH " + SILVER_CTE + """,
+ticks AS (
+    SELECT symbol, event_ts, date_trunc('hour', event_ts) AS bar_start, volume,
+        CASE WHEN isfinite(close) THEN close END AS price
+    FROM silver WHERE event_ts IS NOT NULL
+),
+reached AS (
+    SELECT a.symbol, a.bar_start,
+        max(b.volume) AS so_far,
+        max(b.volume) FILTER (WHERE b.event_ts < a.bar_start) AS before
+    FROM (SELECT DISTINCT symbol, bar_start FROM ticks) a
+    JOIN ticks b ON a.symbol = b.symbol AND CAST(a.bar_start AS DATE) = CAST(b.event_ts AS DATE)
+        AND b.bar_start <= a.bar_start
+    GROUP BY ALL
+),
+prices AS (
+    SELECT symbol, bar_start,
+        first(price ORDER BY event_ts) FILTER (WHERE price IS NOT NULL) AS open,
+        max(price) AS high, min(price) AS low,
+        last(price ORDER BY event_ts) FILTER (WHERE price IS NOT NULL) AS close,
+        count(*) AS ticks
+    FROM ticks GROUP BY ALL
+)
+SELECT symbol, bar_start, open, high, low, close, so_far - coalesce(before, 0) AS volume, ticks
+FROM prices JOIN reached USING (symbol, bar_start)"""

@@ -205,3 +205,33 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.max("_late_us") / 1e6).alias("max_lateness_seconds"),
         (F.avg("_late_us") / 1e6).alias("avg_lateness_seconds"),
     )
+
+
+def bars(silver: DataFrame) -> DataFrame:
+    """Hourly price bars of cleaned quotes; hours without a quote give none.
+
+    Cleaned volumes count up over the UTC day, so a bar's volume is what its hour adds to the
+    day's greatest volume so far. Infinite prices are left out of the prices.
+    """
+    finite = F.abs("close") < float("inf")
+    price, at = F.when(finite, F.col("close")), F.when(finite, F.col("event_ts"))
+    hours = silver.where(F.col("event_ts").isNotNull()).groupBy(
+        "symbol", F.date_trunc("hour", "event_ts").alias("bar_start")
+    ).agg(
+        F.min_by("close", at).alias("open"),
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.max_by("close", at).alias("close"),
+        F.max("volume").alias("_reached"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+    day = Window.partitionBy("symbol", utc_date("bar_start")).orderBy("bar_start")
+    so_far = F.max("_reached").over(day)
+    before = F.max("_reached").over(day.rowsBetween(Window.unboundedPreceding, -1))
+    volume = (so_far - F.coalesce(before, F.lit(0))).alias("volume")
+    return hours.select("symbol", "bar_start", "open", "high", "low", "close", volume, "ticks")
+
+
+def price_bars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly price bars per symbol over the cleaned quotes."""
+    return bars(materialized_silver(spark, source_dir, "price_bars"))

@@ -12,12 +12,18 @@ literal. The kind decides the conversion:
 
 A value that does not fit becomes NULL and is counted against its load batch (``batch_file``);
 a batch with any such value is rejected whole. Absent keys and JSON nulls are never counted.
+
+Keys that nobody declared are kept too. Each becomes a raw column of the type that all its values
+in the load share, and never causes a rejection.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quoteflow.functions.expressions import PLAIN_DECIMAL_PATTERN, utc_date
 from quoteflow.operators.blocks import checked_broadcast
@@ -86,9 +92,29 @@ def _typed_value(v: Column, kind: Column, target: str) -> tuple[Column, Column]:
     raise ValueError(f"unknown raw-table type {target!r}")
 
 
+def _undeclared_fields() -> Column:
+    """A map from each key without a declared type to the JSON kind and the text of its value."""
+    declared = [n for n, _ in PAYLOAD_FIELDS]
+    names = F.array(*[F.lit(n) for n in declared])
+    # Listing keys is cheap, but fails on lines with number words; those are parsed to be sure.
+    unknown = F.size(F.array_except(F.json_object_keys("payload"), names))
+    values = F.from_json("payload", "map<string, variant>", {"allowSingleQuotes": "false"})
+
+    def described(_, v: Column) -> Column:
+        kind = F.schema_of_variant(v)
+        nested = kind.startswith("ARRAY") | kind.startswith("OBJECT")
+        text = F.when(nested, F.to_json(v)).otherwise(F.try_variant_get(v, "$", "string"))
+        return F.struct(kind.alias("kind"), F.when(kind != "VOID", text).alias("text"))
+
+    undeclared = F.map_filter(values, lambda k, _: ~k.isin(declared))
+    return F.when(F.coalesce(unknown, F.lit(-1)) != 0, F.transform_values(undeclared, described))
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """One row per landed line: ``valid``, typed fields, and ``bad_values`` for the line.
 
+    ``other_fields`` maps every key without a declared type to its value's JSON kind and text.
+
     ``valid`` is true when the line is a JSON object. For invalid lines every field is NULL
     and ``bad_values`` is 0. Keeps ``payload_id``, ``landed_ts``, ``batch_file`` and ``payload``.
     """
@@ -126,6 +152,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         F.coalesce(valid, F.lit(False)).alias("valid"),
         *values,
         bad_values.cast("bigint").alias("bad_values"),
+        F.when(valid, _undeclared_fields()).alias("other_fields"),
     )
 
 
@@ -151,14 +178,74 @@ def with_verdicts(parsed: DataFrame, verdicts: DataFrame | None = None) -> DataF
     return parsed.join(checked_broadcast(small, MAX_BROADCAST_BATCHES), "batch_file", "left")
 
 
-def accepted_rows(parsed_with_verdicts: DataFrame) -> DataFrame:
-    """Raw-table rows for the JSON-object lines of accepted batches."""
+def undeclared_types(parsed_with_verdicts: DataFrame) -> dict[str, str]:
+    """The undeclared keys of the lines that load, and the type that holds all their values.
+
+    ``boolean``, ``bigint`` (2.0 is whole) or ``double`` if every value fits, else ``string``. One
+    partial aggregation; what comes back is a list of columns, not of rows.
+    """
+    rows = parsed_with_verdicts.where(F.col("valid") & F.col("accepted"))
+    fields = rows.select(F.explode("other_fields").alias("key", "value"))
+    kind, text = F.col("value.kind"), F.col("value.text")
+    number = kind.rlike(_NUMERIC_KIND)
+    exact = text.try_cast("decimal(38,10)")
+    whole = number & (exact == F.floor(exact)) & exact.try_cast("bigint").isNotNull()
+
+    def every(condition: Column) -> Column:
+        return F.bool_and(F.when(text.isNotNull(), F.coalesce(condition, F.lit(False))))
+
+    data_type = (
+        F.when(every(kind == "BOOLEAN"), "boolean")
+        .when(every(whole), "bigint")
+        .when(every(number), "double")
+        .otherwise("string")
+    )
+    return {r[0]: r[1] for r in fields.groupBy("key").agg(data_type).collect()}
+
+
+def undeclared_columns(types: dict[str, str], stored: StructType | None) -> list[Column]:
+    """A raw column for each undeclared key, named like the key.
+
+    A stored column keeps its type: values that do not fit it go to a column whose name ends in
+    their own type. Spark takes names that differ only in case for the same, so a key that would
+    clash that way gets a checksum behind its name.
+    """
+    known = {f.name: f.dataType.simpleString() for f in stored.fields} if stored else {}
+    reserved = {n.lower() for n in [*BRONZE_PAYLOAD_COLUMNS, "batch_file", "load_id", ""]}
+    taken = {n.lower(): n for n in known}
+    columns = []
+    for key, data_type in sorted(types.items()):
+        name = key
+        if name.lower() in reserved or taken.get(name.lower(), name) != name:
+            name = f"{key}_{zlib.crc32(key.encode()):08x}"
+        held = known.get(name, data_type)
+        if held != data_type:
+            if held == "string" or (held, data_type) == ("double", "bigint"):
+                data_type = held
+            else:
+                name = f"{name}_{data_type}"
+        taken[name.lower()] = name
+        text = F.col("other_fields")[F.lit(key)]["text"]
+        value = text.try_cast("decimal(38,10)") if data_type == "bigint" else text
+        columns.append(value.try_cast(data_type).alias(name))
+    return columns
+
+
+def accepted_rows(
+    parsed_with_verdicts: DataFrame, stored: StructType | None = None, widen: bool = False
+) -> DataFrame:
+    """Raw-table rows for the JSON-object lines of accepted batches.
+
+    With ``widen``, undeclared keys become columns beside those of the ``stored`` table.
+    """
     rows = parsed_with_verdicts.where(F.col("valid") & F.col("accepted"))
+    others = undeclared_columns(undeclared_types(parsed_with_verdicts), stored) if widen else []
     return rows.select(
         "payload_id",
         F.col("landed_ts").alias("ingest_ts"),
         utc_date("landed_ts").alias("ingest_date"),
         *BRONZE_PAYLOAD_COLUMNS[3:],
+        *others,
         "batch_file",
     )
 

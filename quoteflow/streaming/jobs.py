@@ -79,7 +79,8 @@ def load_micro_batch(
     judged = payloads.with_verdicts(payloads.parse_payloads(batch)).cache()
     try:
         load_id = f"stream-{batch_id:09d}"
-        rows = payloads.accepted_rows(judged)
+        stored = bronze.stored_schema(spark, bronze_path)
+        rows = payloads.accepted_rows(judged, stored, widen=True)
         written = bronze.bronze_append(spark, rows, bronze_path, load_id)
         (
             payloads.rejected_rows(judged)

@@ -23,6 +23,7 @@ RAW_JOBS = [
     (reports.golden_death_cross, report_sql.GOLDEN_DEATH_CROSS_SQL),
     (reports.symbol_alias_report, report_sql.SYMBOL_ALIAS_REPORT_SQL),
     (reports.late_arrival_profile, report_sql.LATE_ARRIVAL_PROFILE_SQL),
+    (reports.price_bars, report_sql.PRICE_BARS_SQL),
 ]
 
 INDICATOR_JOBS = [
