@@ -92,7 +92,8 @@ class ChunkEncoder:
         for chunks in split:
             if chunks and len(chunks) > 1:
                 new.update(chunks[1:])
-        new.difference_update(inner)
+        # Not difference_update, which would walk through all remembered chunks.
+        new = new.difference(inner)
         self._learn(new)
         first = iter(self._encode([chunks[0] for chunks in split if chunks]))
         found = [
