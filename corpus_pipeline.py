@@ -23,17 +23,29 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     return identify_languages(docs, learn_languages(docs)).where(~F.col("rejected")).select("row.*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row as the struct ``row`` with a ``key`` of its own, as ids may be missing or repeated.
+
+    It is stored, so that the keys stay the same however often it is read.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "numbered")
+
+
 def first_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest id."""
-    groups = near_duplicates(docs)
-    gone = groups.where("id <> component_id").select("id").distinct()
-    return docs.join(gone, docs["doc_id"] == gone["id"], "left_anti").dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group: the one with the smallest id, nulls last."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, id_column="key", text_column="row.text")
+    ids = rows.select(F.col("key").alias("id"), "row.doc_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "id")
+    first = groups.join(ids, "id").groupBy("component_id").agg(F.min_by("id", order).alias("key"))
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    found = contaminated(docs, table(spark, source_dir, "benchmark")).select("id").distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["id"]), "left_anti")
+    rows = numbered(docs)
+    found = contaminated(rows, table(spark, source_dir, "benchmark"), id_column="key", text_column="row.text")
+    return rows.join(found.select(F.col("id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -246,3 +246,15 @@ def test_pipeline_stages_on_odd_rows(spark, odd_dir):
     assert corpus_pipeline.packed(spark, docs, odd_dir).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), odd_dir).count() == 0
+
+
+def test_documents_with_missing_or_shared_ids_stay(spark, tmp_path):
+    item = prose(30)
+    copied = prose(50)
+    rows = [(None, prose(50)), (None, prose(50)), (None, f"{prose(9)} {item}"), (7, prose(50)), (7, prose(50)), (9, copied), (8, copied), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    first = corpus_pipeline.first_of_each_group(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in first.collect()} == {*rows[:5], (8, copied)}
+    clean = corpus_pipeline.free_of_benchmarks(spark, first, str(tmp_path))
+    assert {tuple(r) for r in clean.collect()} == {*rows[:2], *rows[3:5], (8, copied)}
