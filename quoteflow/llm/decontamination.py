@@ -30,8 +30,20 @@ UNITS = (
 #: The patterns replace parts of single words, so that words and template words stay in step.
 NUMBERS = r"[0-9]+(?:[.,:/][0-9]+)*"
 UNITS_AFTER = rf"(?<=>[ \t-\r])(?:{UNITS})(?![\p{{L}}<])"
-#: A capital after a word that ends no sentence.
-NAMES = r"\p{Lu}(?<=[^.!?:\s][ \t-\r]\p{Lu})[\p{L}'-]*"
+#: Words that often begin a sentence and are no names. Any other word with a capital is taken for one,
+#: wherever it stands, so that a passage has the same template in every text.
+OPENERS = (
+    "a|an|the|this|that|these|those|i|you|he|she|it|we|they|my|your|his|her|its|our|their|who|whom|whose|what|which|"
+    "when|where|why|how|if|unless|while|because|since|although|though|whereas|as|so|but|and|or|nor|yet|then|there|here|"
+    "now|next|first|second|third|last|finally|later|also|thus|hence|therefore|however|in|on|at|by|for|from|to|of|off|"
+    "with|without|within|after|before|during|until|between|among|under|over|above|below|into|through|about|against|"
+    "along|across|is|are|was|were|be|do|does|did|has|have|had|can|could|should|would|must|shall|not|no|none|yes|"
+    "all|any|both|each|either|every|few|half|many|more|most|much|neither|only|other|others|another|several|some|such|"
+    "one|two|three|four|five|six|seven|eight|nine|ten|once|twice|today|yesterday|tomorrow|let|suppose|assume|consider|"
+    "given|find|calculate|compute|determine|solve|show|prove|give|write|choose|select|name|list|explain|describe|"
+    "question|answer|everyone|everybody|someone|somebody|nobody|nothing|everything|something|people"
+)
+NAMES = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}>-])(?!(?i:{OPENERS})(?![\p{{L}}-]))\p{{Lu}}[\p{{L}}'-]*"
 
 
 def template(text: Column) -> Column:
@@ -48,7 +60,8 @@ def words(text: Column) -> Column:
 def template_windows(texts: DataFrame, window: int) -> DataFrame:
     """``id``, ``at`` (from 0) and ``key`` of each window of template words in ``texts`` (id, text).
 
-    The key also covers, for each slot of the window, the place of the first one with its value.
+    The key also covers which slots of the window hold the same value: each is linked to the last one
+    before it that does.
     """
     split = texts.select("id", "text", words(template(F.col("text"))).alias("parts"))
     value = F.transform(
@@ -60,11 +73,19 @@ def template_windows(texts: DataFrame, window: int) -> DataFrame:
         "id", F.transform("parts", lambda part: F.xxhash64(part)).alias("parts"), F.when(has_slots, value).alias("slots")
     )
 
+    def link(value: Column, at: Column) -> Column:
+        before = F.slice("slots", F.greatest(at + 2 - window, F.lit(1)), F.least(at, F.lit(window - 1)))
+        return F.when(value.isNotNull(), F.nullif(F.array_position(F.reverse(before), value), F.lit(0)))
+
+    split = split.select("id", "parts", F.transform("slots", link).alias("links"))
+
     def key(at: Column) -> Column:
-        slots = F.slice("slots", at, window)
-        same = F.transform(slots, lambda v: F.array_position(slots, v))
-        # Most windows have no slot, and looking for one is much cheaper than comparing them.
-        return F.xxhash64(F.slice("parts", at, window), F.when(F.exists(slots, lambda v: v.isNotNull()), same))
+        links = F.slice("links", at, window)
+        # Nulls leave no trace in a hash, so each link tells its place too.
+        inside = F.transform(links, lambda back, i: F.when(back <= i, back + i * window))
+        # Few windows have a link, and looking for one is much cheaper than comparing them.
+        linked = F.exists(links, lambda back: back.isNotNull())
+        return F.xxhash64(F.slice("parts", at, window), F.when(linked, inside))
 
     places = F.when(F.size("parts") >= window, F.sequence(F.lit(1), F.size("parts") - window + 1))
     # A plain explode would make Spark compute the keys twice, first to see if there are any.
@@ -82,9 +103,12 @@ def contaminated(
     match nothing. Other columns are ignored.
     """
 
-    items = template_windows(benchmark.select(F.col("item_id").alias("id"), "text"), window)
-    items = items.where("key is not null").select(F.col("id").alias("item_id"), "key").distinct()
-    items = items.join(items.groupBy("item_id").agg(F.count("*").alias("item_windows")), "item_id")
+    given = benchmark.select(F.col("item_id").alias("id"), "text")
+    items = template_windows(given, window).where("key is not null").select(F.col("id").alias("item_id"), "key").distinct()
+    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
+    # Copies in lower case show no names.
+    lower = template_windows(given.withColumn("text", F.lower("text")), window).where("key is not null")
+    items = items.union(lower.select("id", "key")).distinct().join(sizes, "item_id")
     if items.count() <= BROADCAST_ROWS:
         items = F.broadcast(items)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

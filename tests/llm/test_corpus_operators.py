@@ -236,6 +236,18 @@ def test_questions_with_other_values_are_found(spark, docs, empty):
     assert decontamination.contaminated(empty, items).count() == 0
 
 
+def test_renamed_questions_of_short_sentences_are_found(spark):
+    question = "{0} has {1} apples. {0} buys {2} more. {0} eats {3} of them. How many are left?"
+    rows = [(1, question.format("Tom", 5, 3, 2)), (2, "Tom likes Ben and Tom likes Eva too")]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    other = question.format("Anna", 9, 4, 6)
+    mixed_up = other.replace("Anna", "Berta", 1).replace("Anna eats", "Carla eats")
+    texts = [(1, other), (2, f"see {other}"), (3, question.format("Tom", 5, 3, 2).lower()), (4, mixed_up)]
+    texts += [(5, "Ann likes Ida and Eve likes Ida too"), (6, "Ann likes Ida and Ann likes Eve too")]
+    found = decontamination.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), items)
+    assert sorted(r["id"] for r in found.collect()) == [1, 2, 3, 6]
+
+
 def test_pipeline_stages_on_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
     columns, before = docs.columns, docs.count()
