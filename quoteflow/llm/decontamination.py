@@ -17,6 +17,8 @@ from quoteflow.llm.common import WORD_SEPARATORS, table
 WINDOW = 8
 #: So many windows in common show a copy: with eight words each, a passage of thirteen words.
 COPIED_WINDOWS = 6
+#: A shorter window needs so many words of its own for its names and numbers to be free.
+OWN_WORDS = 3
 #: Up to so many windows of the benchmark are sent to all executors (some 40 bytes each).
 BROADCAST_ROWS = 2_000_000
 
@@ -57,9 +59,12 @@ def words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), WORD_SEPARATORS)
 
 
-def template_windows(texts: DataFrame, window: int) -> DataFrame:
+def template_windows(texts: DataFrame, window: int, shorter: list[int] | None = None) -> DataFrame:
     """``id``, ``at`` (from 0) and ``key`` of each window of template words in ``texts`` (id, text).
 
+    Windows of the sizes ``shorter`` are added. Without that list, a text with fewer words than a
+    window is one window.
+
     The key also covers which slots of the window hold the same value: each is linked to the last one
     before it that does.
     """
@@ -77,19 +82,32 @@ def template_windows(texts: DataFrame, window: int) -> DataFrame:
         before = F.slice("slots", F.greatest(at + 2 - window, F.lit(1)), F.least(at, F.lit(window - 1)))
         return F.when(value.isNotNull(), F.nullif(F.array_position(F.reverse(before), value), F.lit(0)))
 
-    split = split.select("id", "parts", F.transform("slots", link).alias("links"))
+    split = split.select("id", "parts", "slots", F.transform("slots", link).alias("links"))
 
-    def key(at: Column) -> Column:
-        links = F.slice("links", at, window)
+    def key(at: Column, size: Column, short: bool) -> Column:
+        links = F.slice("links", at, size)
         # Nulls leave no trace in a hash, so each link tells its place too.
         inside = F.transform(links, lambda back, i: F.when(back <= i, back + i * window))
         # Few windows have a link, and looking for one is much cheaper than comparing them.
         linked = F.exists(links, lambda back: back.isNotNull())
-        return F.xxhash64(F.slice("parts", at, window), F.when(linked, inside))
-
-    places = F.when(F.size("parts") >= window, F.sequence(F.lit(1), F.size("parts") - window + 1))
+        covered = [F.slice("parts", at, size), F.when(linked, inside)]
+        if short:
+            slots = F.slice("slots", at, size)
+            few = F.size(F.filter(slots, lambda v: v.isNull())) < OWN_WORDS
+            covered.append(F.when((size < window) & few, slots))
+        return F.xxhash64(*covered)
+
+    def windows(size: Column, short: bool) -> Column:
+        places = F.when(F.size("parts") >= size, F.sequence(F.lit(1), F.size("parts") - size + 1))
+        places = F.coalesce(places, F.array().cast("array<int>"))
+        return F.transform(places, lambda at: F.struct((at - 1).alias("at"), key(at, size, short).alias("key")))
+
+    if shorter is None:
+        found = windows(F.least(F.size("parts"), F.lit(window)), True)
+    else:
+        found = F.concat(windows(F.lit(window), False), *[windows(F.lit(size), True) for size in shorter])
     # A plain explode would make Spark compute the keys twice, first to see if there are any.
-    return split.select("id", F.posexplode_outer(F.transform(places, key)).alias("at", "key"))
+    return split.select("id", F.explode_outer(found).alias("found")).select("id", "found.at", "found.key")
 
 
 def contaminated(
@@ -98,12 +116,14 @@ def contaminated(
     """Documents that hold a passage of a benchmark item: a row for each such pair.
 
     Returns ``id``, ``item_id``, ``n_windows`` (different windows in common) and ``first_word``,
-    where they begin in the document. ``benchmark`` has ``item_id`` and ``text``. Items with fewer
-    words than a window can't be told from chance and are not looked for. Null or empty texts
-    match nothing. Other columns are ignored.
+    where they begin in the document. ``benchmark`` has ``item_id`` and ``text``. An item with fewer
+    words than a window is looked for as a whole, so one of a word or two is found in any text that
+    has them. Null or empty texts match nothing. Other columns are ignored.
     """
 
-    given = benchmark.select(F.col("item_id").alias("id"), "text")
+    given = benchmark.select(F.col("item_id").alias("id"), "text").where(F.col("text").rlike(r"[^ \t-\r]"))
+    length = F.size(words(F.col("text")))
+    shorter = sorted(r[0] for r in given.select(length).where(length < window).distinct().collect())
     items = template_windows(given, window).where("key is not null").select(F.col("id").alias("item_id"), "key").distinct()
     sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
     # Copies in lower case show no names.
@@ -112,7 +132,7 @@ def contaminated(
     if items.count() <= BROADCAST_ROWS:
         items = F.broadcast(items)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    found = template_windows(texts, window).join(items, "key").groupBy("id", "item_id", "item_windows").agg(
+    found = template_windows(texts, window, shorter).join(items, "key").groupBy("id", "item_id", "item_windows").agg(
         F.count_distinct("key").alias("n_windows"), F.min("at").alias("first_word")
     )
     return found.where(F.col("n_windows") >= F.least("item_windows", F.lit(COPIED_WINDOWS))).drop("item_windows")

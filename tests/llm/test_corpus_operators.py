@@ -248,6 +248,14 @@ def test_renamed_questions_of_short_sentences_are_found(spark):
     assert sorted(r["id"] for r in found.collect()) == [1, 2, 3, 6]
 
 
+def test_short_items_are_found(spark):
+    rows = [(1, "Which planet is the largest?"), (2, "Which planet in this system has the shortest day?"), (3, "Add 2 and 3"), (4, "What is 5 times 7?"), (5, " ")]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    texts = [(i, f"answer key {text} and more") for i, text in rows] + [(6, "Add 4 and 5"), (7, "What is 6 times 8?"), (8, ""), (9, "Which planet")]
+    found = decontamination.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), items)
+    assert sorted((r["id"], r["item_id"]) for r in found.collect()) == [(1, 1), (2, 2), (3, 3), (4, 4), (7, 4)]
+
+
 def test_pipeline_stages_on_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
     columns, before = docs.columns, docs.count()
