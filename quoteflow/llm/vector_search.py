@@ -22,7 +22,7 @@ from quoteflow.llm.common import stored, table
 
 BUCKET_ROWS = 4096
 QUERY_ROWS = 512
-#: Bucket n goes to lane n mod LANES, so that every lane starts with long vectors.
+#: Buckets are dealt to the lanes in turn, so that every lane starts with long vectors.
 LANES = 8
 #: From this cosine on, candidates are chosen by coordinate, below it by length.
 HIGH_COSINE = 0.6
@@ -87,7 +87,10 @@ def top_inner_products(
     """
 
     def bucketed(rows: DataFrame, size: int, name: str) -> DataFrame:
-        """Rows of similar norm packed together: ids and a matrix, longest first."""
+        """Rows of similar norm packed together: ids and a matrix, longest first.
+
+        ``place`` rises in that order; its upper bits tell the partition, the lower 33 the row in it.
+        """
         rows = rows.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v"))
         rows = rows.where("id is not null and size(v) > 0").withColumn(
             "norm", F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
@@ -99,20 +102,21 @@ def top_inner_products(
                     part = batch.slice(at, size)
                     flat = part.column("v").flatten().to_numpy()
                     yield pa.RecordBatch.from_pydict(
-                        {"norm": part.column("norm").slice(0, 1), "ids": [part.column("id").to_numpy().tobytes()], "matrix": [flat.tobytes()]}
+                        {"ids": [part.column("id").to_numpy().tobytes()], "matrix": [flat.tobytes()]}
                     )
 
         ordered = rows.repartitionByRange(F.desc("norm"), "id").sortWithinPartitions(F.desc("norm"), "id")
-        return stored(ordered.mapInArrow(pack, "norm double, ids binary, matrix binary"), name)
+        packed = ordered.mapInArrow(pack, "ids binary, matrix binary")
+        return stored(packed.withColumn("place", F.monotonically_increasing_id()), name)
 
-    # One row per block, so numbering them in one place is cheap.
-    number = F.row_number().over(Window.orderBy(F.desc("norm"), "ids")) - 1
-    blocks = bucketed(queries, QUERY_ROWS, "queries").withColumn("block", number)
-    buckets = bucketed(vectors, BUCKET_ROWS, "vectors").withColumn("place", number)
+    blocks = bucketed(queries, QUERY_ROWS, "queries").withColumnRenamed("place", "block")
+    buckets = bucketed(vectors, BUCKET_ROWS, "vectors")
+    # Partitions may hold a single bucket each, so they count as well as the rows in them.
+    lane = ((F.shiftright("place", 33) + F.col("place")) % LANES).cast("int")
     lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
     heads = blocks.select("block", lanes.alias("lane"), F.lit(-1).alias("place"), "ids", "matrix")
     tiles = buckets.join(F.broadcast(blocks.select("block"))).select(
-        "block", (F.col("place") % LANES).alias("lane"), "place", "ids", "matrix"
+        "block", lane.alias("lane"), "place", "ids", "matrix"
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -278,3 +278,9 @@ def test_documents_with_missing_or_shared_ids_stay(spark, tmp_path):
     assert {tuple(r) for r in first.collect()} == {*rows[:5], (8, copied)}
     clean = corpus_pipeline.free_of_benchmarks(spark, first, str(tmp_path))
     assert {tuple(r) for r in clean.collect()} == {*rows[:2], *rows[3:5], (8, copied)}
+
+
+def test_no_vector_search_task_gets_the_whole_table(spark):
+    frame = spark.createDataFrame([(i, [i, 1]) for i in range(9)], "vec_id long, vector array<long>")
+    found = vector_search.top_inner_products(frame, frame, k=2)
+    assert "SinglePartition" not in found._jdf.queryExecution().executedPlan().toString()
