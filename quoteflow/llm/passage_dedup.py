@@ -26,8 +26,12 @@ from quoteflow.llm.common import WORD, mixed, table
 WINDOW = 13
 #: Characters of text in a chunk, and hashes in a bucket, on average.
 CHUNK_CHARS, BUCKET_HASHES = 6_000_000, 2_000_000
+#: Longer passages go into the automaton in pieces of so many windows, as it can't hold any depth.
+PIECE = 1000
 #: Code points from here on can't stand for words, as they are no characters.
 _SURROGATES, _AFTER = 0xD800, 0xE000
+#: So many words can each have a character of their own.
+CHARACTERS = 0x110000 - (_AFTER - _SURROGATES)
 
 
 class _Codes(dict):
@@ -81,9 +85,14 @@ def _covered(chunk: _Chunk, earlier: np.ndarray, window: int) -> list[np.ndarray
     since = np.where(earlier, -1, chunk.rank[chunk.doc[chunk.first]])[chunk.which]
     recurring = np.flatnonzero(since < chunk.rank[chunk.doc])
     breaks = np.flatnonzero((np.diff(chunk.at[recurring]) != 1) | (np.diff(chunk.doc[recurring]) != 0)) + 1
-    passages = ahocorasick.Automaton()
-    letters = [_letters(c) for c in chunk.codes]
-    for run in np.split(recurring, breaks) if len(recurring) else []:
+    if max((int(c.max()) for c in chunk.codes if len(c)), default=0) < CHARACTERS:
+        passages, letters = ahocorasick.Automaton(), [_letters(c) for c in chunk.codes]
+    else:
+        # Tuples of numbers have no such limit, but take more time and memory than strings.
+        passages = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        letters = [tuple(c.tolist()) for c in chunk.codes]
+    runs = np.split(recurring, breaks) if len(recurring) else []
+    for run in (r[at : at + PIECE] for r in runs for at in range(0, len(r), PIECE)):
         doc = chunk.doc[run[0]]
         start = int(chunk.at[run[0]] - chunk.starts[doc])
         passage = letters[doc][start : start + len(run) + window - 1]

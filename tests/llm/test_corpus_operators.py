@@ -284,3 +284,10 @@ def test_no_vector_search_task_gets_the_whole_table(spark):
     frame = spark.createDataFrame([(i, [i, 1]) for i in range(9)], "vec_id long, vector array<long>")
     found = vector_search.top_inner_products(frame, frame, k=2)
     assert "SinglePartition" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_passages_of_more_words_than_there_are_characters():
+    text = " ".join(map(str, range(passage_dedup.CHARACTERS + 10)))
+    chunk = passage_dedup._Chunk([1, 2], [text, f"x {text}"], 13)
+    first, second = passage_dedup._covered(chunk, np.zeros(len(chunk.hashes), bool), 13)
+    assert not first.any() and not second[0] and second[1:].all()
