@@ -3,8 +3,9 @@
 Each language gets an interpolated Kneser-Ney model of the characters inside words. All models
 share sorted arrays of n-gram hashes, with one column per language, so that one binary search
 answers for every language. A text is given to the language with the lowest cross-entropy per
-character. It is rejected if that is well above what a model typically gives to text of another
-language, so that a short text with a long password in it still passes.
+character. It is rejected if its words are clearly nearer to what the model gives to other languages
+than to what it gives to its own. The worst word doesn't count and few words prove little, so that a
+short text with a long password in it still passes.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ TEXTS_PER_LANGUAGE, LEARNT_CHARS = 600, 20_000
 UNKNOWN = "und"
 
 LETTERS = re.compile(r"[^\W\d_]+")
+#: Without the pieces of passwords, keys and addresses that have digits in them.
+WHOLE_WORDS = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 START, END = 2, 3
 #: Probability of a character that no model has seen.
 UNIFORM = 1 / 65_536
-#: A text is rejected from this many times the mean cross-entropy of other languages' texts on.
-FOREIGN = 1.3
+#: Standard errors by which the words of a rejected text must cost more than the limit.
+ERRORS = 1.5
 #: How sharply the score falls as another language comes close, per nat and character.
 SHARPNESS = 8.0
 
@@ -108,7 +111,7 @@ class LanguageModel:
     models: list[KneserNey]
     keys: np.ndarray  # hashes of the longest n-grams that any language has
     costs: np.ndarray  # a row for each, with its cost in nats in every language
-    limits: np.ndarray  # cross-entropy from which a text is no text of the language
+    limits: np.ndarray  # cross-entropy halfway between texts of the language and others
 
     @classmethod
     def fit(cls, texts: list[tuple[str, str]]) -> LanguageModel:
@@ -133,11 +136,13 @@ class LanguageModel:
             model.keys, first = np.unique(every[0][-1], return_index=True)
             model.costs = model._costs([g[first] for g in every[0]], [c[first] for c in every[1]])
         entropy = {x: np.array([model.entropy(w) for w in checks.get(x, [])]) for x in languages}
-        foreign = [
-            [entropy[x][:, i] for x in languages if x != own and len(entropy[x])]
-            for i, own in enumerate(languages)
-        ]
-        model.limits = np.array([FOREIGN * np.mean(np.concatenate(f)) if f else -np.log(UNIFORM) for f in foreign])
+        entropy = {x: e for x, e in entropy.items() if len(e)}
+        own = {i: np.median(entropy[x][:, i]) for i, x in enumerate(languages) if x in entropy}
+        usual = np.mean(list(own.values())) if own else 0
+        foreign = [[e[:, i] for x, e in entropy.items() if x != language] for i, language in enumerate(languages)]
+        model.limits = np.array(
+            [(own.get(i, usual) + np.median(np.concatenate(f))) / 2 if f else -np.log(UNIFORM) for i, f in enumerate(foreign)]
+        )
         return model
 
     def _costs(self, grams: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarray:
@@ -158,6 +163,12 @@ class LanguageModel:
         total = self.word_costs(words).sum(axis=0)
         return total[:-1] / total[-1]
 
+    def foreign(self, costs: np.ndarray, language: int) -> bool:
+        """Whether words with these costs are clearly no text of the language, even without the worst."""
+        above = costs[:, language] - self.limits[language] * costs[:, -1]
+        others = np.delete(above, above.argmax())
+        return bool(others.sum() > ERRORS * np.sqrt((others**2).sum()))
+
 
 class Identifier:
     """Applies a model to whole texts; the first ``max_cached`` words keep their costs."""
@@ -170,6 +181,10 @@ class Identifier:
     def __call__(self, texts: list[str | None]) -> list[list]:
         """Per text: the language, a score from 0 to 1, the cross-entropy, and if it is rejected."""
         split = [words_of(t) if t else [] for t in texts]
+
+        def costs_of(words: list[str]) -> np.ndarray:
+            return costs[np.fromiter(map(at.__getitem__, words), np.int64, len(words))]
+
         at, kept = self._at, len(self._at)
         new = list(set().union(*split).difference(at))
         if new and self.model.languages:
@@ -178,15 +193,18 @@ class Identifier:
         else:
             costs = self._costs
         out = []
-        for words in split:
+        for text, words in zip(texts, split, strict=True):
             if not words or not self.model.languages:
                 out.append((UNKNOWN, 0.0, None, True))
                 continue
-            total = costs[np.fromiter(map(at.__getitem__, words), np.int64, len(words))].sum(axis=0)
+            total = costs_of(words).sum(axis=0)
             entropy = total[:-1] / total[-1]
             best = int(entropy.argmin())
             score = 1 / np.exp(SHARPNESS * (entropy[best] - entropy)).sum()
-            out.append((self.model.languages[best], score, entropy[best], bool(entropy[best] >= self.model.limits[best])))
+            rejected = entropy[best] > self.model.limits[best] and self.model.foreign(
+                costs_of(WHOLE_WORDS.findall(text.lower()) or words), best
+            )
+            out.append((self.model.languages[best], score, entropy[best], bool(rejected)))
         if len(at) > self._max_cached:
             for word in new:
                 at.pop(word, None)

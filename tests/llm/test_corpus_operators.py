@@ -184,6 +184,14 @@ def test_languages_are_told_apart_and_others_rejected(spark):
     assert nothing.where("lang_pred <> 'und'").count() == 0
 
 
+def test_unlearned_language_in_the_same_letters_is_rejected():
+    model = language.LanguageModel.fit([(x, prose(40, x)) for x in ("aa", "bb") for _ in range(60)])
+    other = " ".join("".join(RNG.choices(["al", "nert", "osi", "mot", "sar"], k=3)) for _ in range(40))
+    # The password is made up.
+    texts = [other, prose(40), f"{prose(6)} password=ccd4805e8e134ac6e0b907ff24be64439e3e49cf", prose(2)]
+    assert language.Identifier(model)(texts)[3] == (True, False, False, False)
+
+
 def test_quality_on_unseen_rows(spark):
     good = [(prose(50), 1.0) for _ in range(60)]
     bad = [(" ".join(f"{w}$$$" for w in prose(50).split()), 0.0) for _ in range(60)]
