@@ -2,8 +2,8 @@
 
 Fixed patterns find the usual notations. A character tagger, trained on spans labelled by the
 patterns and on the same data in other notations ("name [at] host.com", "(816) 555-0142"), adds
-what the patterns miss. It reads overlapping windows around every digit and at-sign; where windows
-disagree, the surest spans that don't overlap win over the whole text.
+what the patterns miss. It reads overlapping windows around every digit and at-sign and joins what
+their edges cut; where windows disagree, the surest spans that don't overlap win over the whole text.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import random
 import re
 import uuid
+from bisect import bisect_left
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ PATTERNS = {
 #: Where the tagger looks.
 TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]")
 DIGIT = re.compile(r"[0-9]")
+SPACE = re.compile(r"\s")
+LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+REST_OF_HOST = re.compile(r"[A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)*")
 AT = re.compile(r" ?(?:@|[\[(]at[\])]) ?")
 
 WIDTH, STRIDE, MARGIN = 80, 40, 24
@@ -119,13 +123,19 @@ def teach_tagger(texts: list[str]) -> CharTagger | None:
 
 
 def _stretches(text: str) -> list[tuple[int, int]]:
-    """Where to look: around each trigger, joined where they meet."""
+    """Where to look: around each trigger, up to white space, joined where they meet."""
     out: list[list[int]] = []
+    spaces: list[int] = []
     for m in TRIGGER.finditer(text):
-        if out and m.start() - MARGIN <= out[-1][1]:
-            out[-1][1] = min(len(text), m.end() + MARGIN)
+        if out and m.end() + MARGIN <= out[-1][1]:
+            continue
+        spaces = spaces or [-1, *(s.start() for s in SPACE.finditer(text)), len(text)]
+        start = spaces[bisect_left(spaces, max(0, m.start() - MARGIN)) - 1] + 1
+        end = spaces[bisect_left(spaces, min(len(text), m.end() + MARGIN))]
+        if out and start <= out[-1][1]:
+            out[-1][1] = end
         else:
-            out.append([max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)])
+            out.append([start, end])
     return [(a, b) for a, b in out]
 
 
@@ -154,6 +164,8 @@ def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
         for a, b in _stretches(text):
             places += [(i, start, a, b) for start in range(a, max(a + 1, b - (WIDTH - STRIDE)), STRIDE)]
     found: list[dict[Span, float]] = [{} for _ in texts]
+    # The span that the end of the last window cut off: its text and stretch, the span, how sure it is.
+    cut = None
     for at in range(0, len(places), 256):
         some = places[at : at + 256]
         chars = [encode(texts[i][start : start + WIDTH]) for i, start, _, _ in some]
@@ -161,14 +173,27 @@ def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
         for k, (i, start, a, b) in enumerate(some):
             row = tags[:, k]
             cuts = [0, *(np.flatnonzero((row[1:] != row[:-1]) & ~((row[1:] % 2 == 0) & (row[:-1] == row[1:] - 1))) + 1).tolist(), WIDTH]
+            before, cut = cut, None
             for c, d in zip(cuts, cuts[1:], strict=False):
-                # A span that the window cuts off is left to the next window.
-                if not row[c] or row[c] % 2 == 0 or (c == 0 and start > a) or (d == WIDTH and start + d < b):
+                if not row[c]:
                     continue
-                share = sure[c:d, k].mean()
-                if share >= SURE and start + d <= len(texts[i]):
-                    span = (KINDS[(row[c] - 1) // 2], start + c, start + d)
-                    found[i][span] = found[i].get(span, 0) + share * (d - c)
+                kind, share, first = KINDS[(row[c] - 1) // 2], sure[c:d, k].mean(), start + c
+                whole = row[c] % 2 == 1 and (c > 0 or start == a)
+                options = [(first, share)] if whole else []
+                if before and before[:2] == (i, a) and before[2][0] == kind and before[2][1] < first < before[2][2]:
+                    options.append((before[2][1], min(share, before[3])))
+                if not options:
+                    continue
+                if d == WIDTH and start + d < b:
+                    # The next window shows how it goes on.
+                    first, share = min(options)
+                    cut = (i, a, (kind, first, start + d), share)
+                    continue
+                for first, share in options:
+                    joins = first < start + c
+                    if share >= SURE and start + d <= len(texts[i]) and (not joins or _complete(kind, texts[i][first : start + d])):
+                        span = (kind, first, start + d)
+                        found[i][span] = found[i].get(span, 0) + share * (start + d - first)
     return [_best_together(f) if f else [] for f in found]
 
 
@@ -183,12 +208,23 @@ def _complete(kind: str, text: str) -> bool:
     return plausible(kind, text) and (kind == "card" or digits >= 10)
 
 
+def _grown(text: str, span: Span) -> Span:
+    """An e-mail address with all characters that belong to it, where the tagger saw only a part."""
+    kind, start, end = span
+    if kind == "email":
+        while start and text[start - 1] in LOCAL_PART:
+            start -= 1
+        end = REST_OF_HOST.match(text, end).end()
+    return kind, start, end
+
+
 def all_spans(texts: list[str], tagger: CharTagger | None) -> list[tuple[list[Span], list[Span]]]:
     """For each text, what the patterns find, and that with what the tagger adds beside it."""
     base = [pattern_spans(t) for t in texts]
     more = tagged_spans(texts, tagger) if tagger else [[] for _ in texts]
     out = []
     for text, fixed, extra in zip(texts, base, more, strict=True):
+        extra = {_grown(text, s) for s in extra}
         added = [s for s in extra if _complete(s[0], text[s[1] : s[2]]) and all(s[2] <= a or b <= s[1] for _, a, b in fixed)]
         out.append((fixed, sorted(fixed + added, key=lambda s: (KINDS.index(s[0]), s[1]))))
     return out

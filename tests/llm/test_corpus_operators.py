@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from quoteflow.llm import chat_tree, decontamination, language, near_duplicates, packing
 from quoteflow.llm import passage_dedup, personal_data, quality, token_store, vector_search
-from quoteflow.llm.char_tagger import CharTagger
+from quoteflow.llm.char_tagger import PAD, CharTagger, encode
 from quoteflow.llm.tokens import ChunkEncoder, tokenizer_text
 
 RNG = random.Random(4)
@@ -234,6 +234,38 @@ def test_personal_data_patterns_and_redaction(docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+@pytest.mark.parametrize("before", range(0, 90, 7))
+def test_long_personal_data_is_found_whole(before):
+    # The addresses are made up.
+    for address in ("firstname.lastname.department [at] host.org", f"{'long.' * 30}name [at] host.example.org"):
+        text = f"{'7 ' * before}write to {address} or call"
+        start, whole = text.index(address), encode(text).tolist()
+
+        class Exact:
+            """Tags what a window shows of the address."""
+
+            def decode(self, chars):
+                tags = np.zeros(chars.shape, np.int64)
+                for k, window in enumerate(chars.T.tolist()):
+                    shown = [c for c in window if c != PAD]
+                    at = max(i for i in range(len(whole)) if whole[i : i + len(shown)] == shown)
+                    a, b = max(0, start - at), max(0, start + len(address) - at)
+                    tags[a:b, k] = 2
+                    tags[a : min(a + 1, b), k] = 1
+                return tags, np.ones(chars.shape)
+
+        assert personal_data.tagged_spans([text], Exact()) == [[("email", start, start + len(address))]]
+
+
+def test_partly_tagged_addresses_are_redacted_whole(monkeypatch):
+    # The address is made up.
+    text = "ask firstname.lastname.department(at)mail.example.org."
+    part = ("email", text.index("name.department"), text.index(".org"))
+    monkeypatch.setattr(personal_data, "tagged_spans", lambda texts, tagger: [[part]])
+    [(_, spans)] = personal_data.all_spans([text], CharTagger(3))
+    assert personal_data.redacted(text, spans) == "ask [email]."
+
+
 def test_questions_with_other_values_are_found(spark, docs, empty):
     question = "A train travels {} km in {} hours and then {} walks {} miles to see a friend by the river"
     items = spark.createDataFrame([(1, question.format(120, 2, "Anna", 2)), (2, None), (3, "short")], "item_id long, text string")
