@@ -12,6 +12,7 @@ document has beside them meets its counts in a shuffle in which no key is freque
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
 from collections import Counter
@@ -56,6 +57,7 @@ def piece_counts(pre_tokens: DataFrame, tokenizer_json: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = kept("token counts", shared.value, lambda: Tokenizer.from_str(shared.value))
         tokenizer.no_truncation()
         tokenizer.no_padding()
