@@ -14,12 +14,16 @@ from quoteflow.llm.common import stored, table
 from quoteflow.llm.decontamination import contaminated
 from quoteflow.llm.language import identify_languages, learn_languages
 from quoteflow.llm.near_duplicates import near_duplicates
-from quoteflow.llm.packing import piece_checksums
+from quoteflow.llm.packing import pack_documents
 from quoteflow.llm.personal_data import find_personal_data
+from quoteflow.llm.tokens import tokenizer_text
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that are in none of the languages the corpus is labelled with."""
+    """Drop documents that are in none of the languages the corpus is labelled with.
+
+    Texts that are null or hold no letter are in no language and go as well.
+    """
     return identify_languages(docs, learn_languages(docs)).where(~F.col("rejected")).select("row.*")
 
 
@@ -56,8 +60,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Pack the documents into 4096-token sequences."""
-    return piece_checksums(docs)
+    """Pack the documents into 4096-token sequences; ``ids`` holds each piece's tokens."""
+    return pack_documents(docs, tokenizer_text("word_bpe_49k.json"), end_id=2)
 
 
 STAGES = [
