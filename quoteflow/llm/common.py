@@ -36,6 +36,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled_texts(texts: DataFrame, n: int) -> list[str]:
+    """At most ``n`` different values of the column ``text``, the same ones on every run.
+
+    A hash picks them where they are, so that only the sample is sent, however large the table is.
+    """
+    total = texts.count()
+    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
+    picked = texts.select("text").where(chance * total < n).distinct()
+    return [r["text"] for r in sorted(picked.withColumn("order", F.xxhash64("text")).collect(), key=lambda r: (r["order"], r["text"]))][:n]
+
+
 def held_out(id_column: str):
     """True for the fifth of all documents that models never learn from."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0

@@ -246,7 +246,10 @@ def near_duplicates(
 
     banded = classes.select(F.col("first").alias("b"), F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last")
-    families = connected(banded.join(leaders.select("band", "a"), "band").where("a <> b").select("a", "b"))
+    # Each document and all its leaders are linked to the least of them, which connects as much as
+    # links between all of them would.
+    led = banded.join(leaders.select("band", "a"), "band").groupBy("b").agg(F.min("a").alias("a"), F.collect_set("a").alias("leaders"))
+    families = connected(led.select("a", F.explode(F.array_union("leaders", F.array("b"))).alias("b")).where("a <> b").distinct())
 
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = families.join(sizes, "component").select(

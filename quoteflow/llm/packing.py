@@ -190,12 +190,7 @@ def pack_documents(
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pieces of all documents packed into 4096-token sequences, with a checksum of each."""
-    return piece_checksums(table(spark, source_dir, "documents"))
-
-
-def piece_checksums(docs: DataFrame) -> DataFrame:
-    """The pieces of :func:`pack_documents`, each with the CRC-32 of its ids instead of the ids."""
-    pieces = pack_documents(docs, tokenizer_text("word_bpe_49k.json"), end_id=2)
+    pieces = pack_documents(table(spark, source_dir, "documents"), tokenizer_text("word_bpe_49k.json"), end_id=2)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",

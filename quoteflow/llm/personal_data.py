@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm.char_tagger import PAD, CharTagger, encode
-from quoteflow.llm.common import kept, table, with_findings
+from quoteflow.llm.common import kept, sampled_texts, table, with_findings
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
@@ -31,11 +30,14 @@ PATTERNS = {
 TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]")
 DIGIT = re.compile(r"[0-9]")
 SPACE = re.compile(r"\s")
-LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 REST_OF_HOST = re.compile(r"[A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)*")
 AT = re.compile(r" ?(?:@|[\[(]at[\])]) ?")
 
 WIDTH, STRIDE, MARGIN = 80, 40, 24
+#: No datum is longer than an e-mail address, which has at most so many characters.
+LONGEST = 320
 #: A tagged span counts if the network is at least this sure of its characters on average.
 SURE = 0.8
 #: The tagger learns from at most this many documents, and one window of each span in them.
@@ -60,10 +62,27 @@ def plausible(kind: str, text: str) -> bool:
     return kind == "email" or 8 <= len(digits) <= 15
 
 
+def email_spans(text: str) -> list[Span]:
+    """E-mail addresses: local part, at-sign, and a host of two labels or more.
+
+    They are sought from each at-sign, as a pattern would start anew at every character before it.
+    """
+    found, free, at = [], 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(LOCAL_PART))
+        host = HOST.match(text, at + 1)
+        free = at + 1
+        if host and start < at:
+            found.append(("email", start, host.end()))
+            free = host.end()
+        at = text.find("@", free)
+    return found
+
+
 def pattern_spans(text: str) -> list[Span]:
     """What the patterns find, by kind and place. Matches that can't be of their kind are dropped."""
-    kinds = KINDS[:1] * ("@" in text) + KINDS[1:] * bool(DIGIT.search(text))
-    return [
+    kinds = KINDS[1:] if DIGIT.search(text) else ()
+    return email_spans(text) + [
         (kind, m.start(), m.end())
         for kind in kinds for m in PATTERNS[kind].finditer(text) if plausible(kind, m[0])
     ]
@@ -123,15 +142,15 @@ def teach_tagger(texts: list[str]) -> CharTagger | None:
 
 
 def _stretches(text: str) -> list[tuple[int, int]]:
-    """Where to look: around each trigger, up to white space, joined where they meet."""
+    """Where to look: around each trigger, up to white space within reach, joined where they meet."""
     out: list[list[int]] = []
     spaces: list[int] = []
     for m in TRIGGER.finditer(text):
         if out and m.end() + MARGIN <= out[-1][1]:
             continue
         spaces = spaces or [-1, *(s.start() for s in SPACE.finditer(text)), len(text)]
-        start = spaces[bisect_left(spaces, max(0, m.start() - MARGIN)) - 1] + 1
-        end = spaces[bisect_left(spaces, min(len(text), m.end() + MARGIN))]
+        start = max(m.start() - LONGEST, spaces[bisect_left(spaces, max(0, m.start() - MARGIN)) - 1] + 1)
+        end = min(m.end() + LONGEST, spaces[bisect_left(spaces, min(len(text), m.end() + MARGIN))])
         if out and start <= out[-1][1]:
             out[-1][1] = end
         else:
@@ -251,8 +270,7 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     texts = docs.select(F.col(text_column).alias("text")).where(
         (F.length("text") <= TAUGHT_CHARS) & F.col("text").rlike("[0-9@]")
     )
-    sample = texts.orderBy(F.xxhash64("text"), "text").limit(TAUGHT_DOCUMENTS).collect()
-    tagger = teach_tagger([r["text"] for r in sample])
+    tagger = teach_tagger(sampled_texts(texts, TAUGHT_DOCUMENTS))
     shared, key = spark.sparkContext.broadcast(tagger), uuid.uuid4().hex
     counts = ", ".join(f"n_{k} long" for k in KINDS)
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteflow.llm.common import table
+from quoteflow.llm.common import sampled_texts, table
 from quoteflow.llm.tokens import encoder, tokenizer_text
 from quoteflow.workspace import new_run_dir
 
@@ -57,9 +59,8 @@ def write_token_store(
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     short = docs.where(F.length("text").between(1, SAMPLE_CHARS))
-    sample = short.orderBy(F.xxhash64("text", "id")).limit(SAMPLE_DOCUMENTS).collect()
     enc = encoder(tokenizer_json)
-    dictionary = _trained(enc.encode([r["text"] for r in sample]))
+    dictionary = _trained(enc.encode(sampled_texts(short, SAMPLE_DOCUMENTS)))
     digest = hashlib.sha256(dictionary).hexdigest()
     shared = spark.sparkContext.broadcast((tokenizer_json, dictionary))
 
@@ -73,7 +74,7 @@ def write_token_store(
             nonlocal before, ids, frames, sizes
             row = {
                 "shard": shard, "tokens_before": before, "tokens": sum(sizes), "id_width": enc.width,
-                "dictionary_sha256": digest, "ids": ids, "token_counts": sizes,
+                "dictionary_sha256": digest, "first_id": ids[0], "last_id": ids[-1], "ids": ids, "token_counts": sizes,
                 "frame_ends": np.cumsum([len(f) for f in frames]).tolist(), "frames": b"".join(frames),
             }
             before += row["tokens"]
@@ -105,22 +106,27 @@ def write_token_store(
 def _block_schema(id_type: T.DataType) -> str:
     return (
         "shard int, tokens_before long, tokens long, id_width int, dictionary_sha256 string, "
-        f"ids array<{id_type.simpleString()}>, token_counts array<long>, frame_ends array<long>, "
+        f"first_id {id_type.simpleString()}, last_id {id_type.simpleString()}, ids array<{id_type.simpleString()}>, token_counts array<long>, frame_ends array<long>, "
         "frames binary"
     )
 
 
 def _block_arrow(id_type: pa.DataType) -> pa.Schema:
-    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.string()]
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.string(), id_type, id_type]
     kinds += [pa.list_(id_type), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
     names = [field.split(" ")[0] for field in _block_schema(T.LongType()).split(", ")]
     return pa.schema(list(zip(names, kinds, strict=True)))
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
+def read_token_store(spark: SparkSession, path: str, only: list | None = None) -> DataFrame:
     """One row per stored document: ``id``, ``start`` (ids of all documents before it),
-    ``n_tokens`` and ``tokens`` (little-endian unsigned 32-bit ids)."""
+    ``n_tokens`` and ``tokens`` (little-endian unsigned 32-bit ids).
+
+    With ``only``, a list of ids, just these documents are read: blocks without them are skipped by
+    their first and last id, and of the others only the documents' own bytes are decompressed.
+    """
     stored = spark.read.parquet(f"{path}/blocks")
+    wanted = None if only is None else frozenset(only)
     dictionaries = {r["sha256"]: bytes(r["data"]) for r in spark.read.parquet(f"{path}/dictionary").collect()}
     shared = spark.sparkContext.broadcast(dictionaries)
     id_type = stored.schema["ids"].dataType.elementType
@@ -141,19 +147,24 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
             for i in range(batch.num_rows):
                 row = {n: batch.column(n)[i].as_py() for n in batch.schema.names if n != "ids"}
                 reader, kind = readers[row["dictionary_sha256"]], f"<u{row['id_width']}"
-                ends = row["frame_ends"]
+                ends, ids = row["frame_ends"], batch.column("ids")[i].values
+                chosen = range(len(ends)) if wanted is None else [k for k, x in enumerate(ids.to_pylist()) if x in wanted]
                 found = [
-                    np.frombuffer(reader.decompress(row["frames"][a:b]), dtype=kind)
-                    for a, b in zip([0, *ends[:-1]], ends, strict=True)
+                    np.frombuffer(reader.decompress(row["frames"][ends[k - 1] if k else 0 : ends[k]]), dtype=kind)
+                    for k in chosen
                 ]
-                sizes = np.array([len(x) for x in found])
+                at = np.array(chosen, np.int64)
+                sizes = np.array(row["token_counts"], np.int64)
                 starts = row["shard_start"] + row["tokens_before"] + np.cumsum(sizes) - sizes
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("ids")[i].values, pa.array(starts), pa.array(sizes),
+                    [ids.take(pa.array(at)), pa.array(starts[at]), pa.array(sizes[at]),
                      pa.array([x.astype("<u4").tobytes() for x in found], pa.binary())],
                     names=names,
                 )
 
+    if wanted is not None:
+        near = [F.col("first_id").isNull() | ((F.col("first_id") <= x) & (F.col("last_id") >= x)) for x in wanted]
+        stored = stored.where(reduce(or_, near, F.lit(False)))
     return stored.join(F.broadcast(shards), "shard").mapInArrow(documents, schema)
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -93,6 +95,9 @@ def test_token_store_returns_all_ids_in_order(spark, docs, empty, tmp_path):
         assert (row["start"], row["n_tokens"]) == (start, len(ids))
         assert zlib.crc32(bytes(row["tokens"])) == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
+    every = {r["id"]: r for r in token_store.read_token_store(spark, f"{tmp_path}/full").collect()}
+    some = token_store.read_token_store(spark, f"{tmp_path}/full", only=[3, 8, 999]).collect()
+    assert {r["id"]: r for r in some} == {i: every[i] for i in (3, 8)}
     token_store.write_token_store(empty, f"{tmp_path}/none", tokenizer, end_id=0)
     assert token_store.read_token_store(spark, f"{tmp_path}/none").count() == 0
 
@@ -234,6 +239,22 @@ def test_personal_data_patterns_and_redaction(docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("ab1.@- %2", max_size=30))
+def test_fast_search_finds_what_plain_patterns_find(text):
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    expected = [(kind, *m.span()) for kind in plain for m in re.finditer(plain[kind], text) if personal_data.plausible(kind, m[0])]
+    assert [s for s in personal_data.pattern_spans(text) if s[0] in plain] == expected
+
+
+def test_unbroken_texts_take_linear_time():
+    began = time.process_time()
+    for text in ("a" * 10**6, "1" * 10**6, "a." * 500_000 + "@b", "@" * 10**6):
+        assert personal_data.pattern_spans(text) == []
+    # The plain patterns would take hours.
+    assert time.process_time() - began < 20
+
+
 @pytest.mark.parametrize("before", range(0, 90, 7))
 def test_long_personal_data_is_found_whole(before):
     # The addresses are made up.
@@ -296,6 +317,25 @@ def test_short_items_are_found(spark):
     assert sorted((r["id"], r["item_id"]) for r in found.collect()) == [(1, 1), (2, 2), (3, 3), (4, 4), (7, 4)]
 
 
+def test_values_count_where_a_window_has_few_other_words(spark):
+    rows = [(1, "12 7 33 5 41 9 28 16"), (2, "Yes"), (3, "It is"), (4, "3 4 and 5 6 7 or 8 9 1 2 3")]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    texts = [(1, "101 202 303 404 505 606 707 808"), (2, "Yes it is so"), (3, "see 12 7 33 5 41 9 28 16 here"), (4, "5 1 and 2 8 3 or 7 6 4 9 5")]
+    found = decontamination.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), items)
+    assert [(r["id"], r["item_id"]) for r in found.collect()] == [(3, 1)]
+    all_lengths = decontamination.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), items, shortest=1)
+    assert {(r["id"], r["item_id"]) for r in all_lengths.collect()} == {(2, 2), (2, 3), (3, 1)}
+
+
+def test_packed_corpus_decodes_to_its_texts(spark, docs):
+    pieces = corpus_pipeline.packed(spark, docs, "").collect()
+    plain = Tokenizer.from_str(tokenizer_text("word_bpe_49k.json"))
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        own = sorted((p["start"], bytes(p["ids"])) for p in pieces if p["doc_id"] == doc_id)
+        ids = np.frombuffer(b"".join(i for _, i in own), "<u4").tolist()
+        assert ids == [*plain.encode(text or "", add_special_tokens=False).ids, 2]
+
+
 def test_pipeline_stages_on_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
     columns, before = docs.columns, docs.count()
