@@ -26,7 +26,9 @@ from quoteflow.llm.common import kept, stored, table, with_findings
 from quoteflow.llm.tokens import tokenizer_text
 
 #: A pre-token is frequent from this share of all (document, pre-token) pairs on, so at most this many are.
-FREQUENT = 200_000
+FREQUENT = 1_000_000
+#: Pre-tokens that a task holds while it looks for different ones.
+HELD = 400_000
 #: Unicode's white space, as the tokenizer's own pattern takes it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PRE_TOKEN = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -93,7 +95,7 @@ def count_tokens(
         for batch in batches:
             for text in batch.column(0):
                 found.update(pre.frequencies(text.as_py()).keys())
-                if len(found) > FREQUENT:
+                if len(found) > HELD:
                     yield rows()
                     found.clear()
         yield rows()
@@ -120,7 +122,7 @@ def count_tokens(
 
         return find
 
-    found = with_findings(docs, "text", prepare, "known long, rest array<string>, times array<long>")
+    found = with_findings(docs, "text", prepare, "known long, rest array<string>, times array<int>")
     counted = stored(
         found.select(
             F.monotonically_increasing_id().alias("row"), "row.id", F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"),
