@@ -52,14 +52,19 @@ def held_out(id_column: str):
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
 
 
-_KEPT: dict[str, tuple[str, object]] = {}
+_KEPT: dict[tuple[str, str], object] = {}
 
 
 def kept(use: str, key: str, make: Callable[[], object]):
-    """What ``make`` returned for this ``key``; each Python process keeps the last one per use."""
-    if _KEPT.get(use, ("",))[0] != key:
-        _KEPT[use] = (key, make())
-    return _KEPT[use][1]
+    """What ``make`` returned for this use and ``key``.
+
+    Each Python process keeps only the last one: Spark gives the same process to one operator after
+    the other, and their models and word lists would add up.
+    """
+    if (use, key) not in _KEPT:
+        _KEPT.clear()
+        _KEPT[use, key] = make()
+    return _KEPT[use, key]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
