@@ -145,10 +145,10 @@ SILVER_RANK_ORDER = [
 ]
 
 
-def typed_valid_rows(bronze: DataFrame) -> DataFrame:
-    """Valid raw rows, typed, with the raw key kept for ranking."""
+def typed_valid_rows(bronze: DataFrame, *also: str) -> DataFrame:
+    """Valid raw rows, typed, with the raw key kept for ranking, and the columns ``also``."""
     return bronze.where(valid_quote_condition(bronze)).select(
-        F.col("regularMarketTime").alias("_raw_time"), *_typed_columns(bronze)
+        F.col("regularMarketTime").alias("_raw_time"), *also, *_typed_columns(bronze)
     )
 
 
