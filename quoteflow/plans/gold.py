@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteflow.operators import cleanse
-from quoteflow.operators.blocks import DEFAULT_ROWS_PER_BLOCK
+from quoteflow.operators import cleanse, lookback
+from quoteflow.operators.blocks import DEFAULT_ROWS_PER_BLOCK, MAX_BROADCAST_SYMBOLS, checked_broadcast
 from quoteflow.operators.ema import ema_frame
 from quoteflow.operators.indicators import LOOKBACK, indicator_frame
 from quoteflow.operators.signals import gold_projection, with_labels
@@ -184,29 +184,38 @@ def gold_for_dates(
     from_date: dt.date,
     to_date: dt.date,
     rows_per_block: int | None = DEFAULT_ROWS_PER_BLOCK,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Indicator rows for event dates ``from_date``..``to_date`` only, equal to a full rebuild.
 
     Reads the range plus, per symbol, the last 199 cleaned rows before ``from_date`` (a partial
-    top-k per symbol, cheap to shuffle) and the count of all earlier rows, so tick positions
-    stay global. Rows after ``to_date`` are never read.
+    top-k per symbol, cheap to shuffle). ``counts``, the stored ticks per symbol and day, tells on
+    which dates those are and how many rows came before, so tick positions stay global and no
+    earlier date is read; without it, the symbols and dates of all earlier rows are counted.
+    Rows after ``to_date`` are never read.
     """
     start = F.lit(from_date).cast("date")
     end = F.lit(to_date).cast("date")
     # Filters on the stored partition column, so the scans prune whole date folders.
     in_range = cleanse.series_base(silver.where(F.col("event_date").between(start, end)))
-    earlier = cleanse.series_base(silver.where(F.col("event_date") < start))
+    if counts is None:
+        counts = lookback.tick_counts(silver.where(F.col("event_date") <= end))
+    symbols = in_range.select("symbol").distinct()
+    needed = checked_broadcast(
+        lookback.needed_before(counts, from_date).join(symbols, "symbol", "left_semi"), MAX_BROADCAST_SYMBOLS
+    )
+    oldest = needed.agg(F.min("read_from")).first()[0] or from_date
+    earlier = silver.where((F.col("event_date") >= F.lit(oldest)) & (F.col("event_date") < start))
+    earlier = cleanse.series_base(
+        earlier.join(needed.select("symbol", "read_from"), "symbol").where(F.col("event_date") >= F.col("read_from"))
+    )
     latest_first = Window.partitionBy("symbol").orderBy(F.col("event_ts").desc())
     context = (
         earlier.withColumn("_rd", F.row_number().over(latest_first))
         .where(F.col("_rd") <= LOOKBACK)
         .drop("_rd")
     )
-    base = (
-        earlier.groupBy("symbol")
-        .agg(F.count(F.lit(1)).alias("_before"))
-        .select("symbol", (F.col("_before") - F.least(F.col("_before"), F.lit(LOOKBACK))).alias("_base"))
-    )
+    base = needed.select("symbol", F.greatest(F.col("before") - LOOKBACK, F.lit(0)).alias("_base"))
     ind = indicator_frame(in_range.unionByName(context), rows_per_block, base=base)
     labelled = with_labels(ind.where(F.col("event_date").between(start, end)))
     return gold_projection(labelled, keep=["event_date"])
@@ -225,7 +234,8 @@ def gold_date_slice(
     """Backfill: recompute and overwrite only the indicator partitions of a date range."""
     run_dir, silver = silver_in_run(spark, source_dir, "gold_date_slice")
     path = f"{run_dir}/gold"
-    sliced = gold_for_dates(silver, from_date, to_date)
+    counts = lookback.update_counts(spark, silver, f"{run_dir}/tick_counts")
+    sliced = gold_for_dates(silver, from_date, to_date, counts=counts)
     date_clustered_write(sliced, path, mode="overwrite", dynamic=True)
     write_description(spark, path, GOLD_DESCRIPTION)
     return (

@@ -9,11 +9,14 @@ splits an oversized date into several files instead of sending it to one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 DESCRIPTION_FOLDER = "_description"
+# The folder of rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def table_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -49,6 +52,25 @@ def date_clustered_write(
     writer.option("partitionOverwriteMode", overwritten).parquet(path)
 
 
+def overwrite_dates(
+    rows: DataFrame,
+    path: str,
+    dates: Sequence[dt.date | None],
+    date_col: str = "event_date",
+    cluster_cols: Sequence[str] = ("symbol", "event_ts"),
+) -> None:
+    """Replace the partitions ``dates`` of a table with ``rows``, which hold no other dates.
+
+    A dynamic overwrite leaves partitions alone that it has no rows for, so a date that lost its last
+    row gets a file without rows instead.
+    """
+    date_clustered_write(rows, path, date_col, cluster_cols, dynamic=True)
+    filled = {r[0] for r in rows.select(date_col).distinct().collect()}
+    for date in set(dates) - filled:
+        folder = f"{path}/{date_col}={NULL_PARTITION if date is None else date}"
+        rows.drop(date_col).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def write_description(spark: SparkSession, path: str, description: str) -> None:
     """Store a table's description beside its data, in a folder readers of the data skip."""
     spark.createDataFrame([(description,)], "description string").coalesce(1).write.mode(
