@@ -190,7 +190,8 @@ def indicator_frame(
         finite(F.col("close") - ATR_STOP_MULTIPLE * F.col("atr")).alias("stop_long"),
         finite(F.col("close") + ATR_STOP_MULTIPLE * F.col("atr")).alias("stop_short"),
         intercept.alias("intercept"),
-        finite(F.col("slope") * (F.col("tick_index") + 1) + intercept).alias("projection"),
+        # The line's value one tick on, from its mean: tick positions in the ten thousands would add noise.
+        finite(F.col("sma_20") + F.col("slope") * (F.least(F.col("_pos"), F.lit(BAND_ROWS)) + 1) / 2.0).alias("projection"),
     )
     out = lvl3.withColumn("macd_hist", finite(F.col("macd") - F.col("macd_signal")))
     return out.where(own).drop(

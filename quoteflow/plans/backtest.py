@@ -1,14 +1,22 @@
-"""Looking back honestly: what the cleaned table held at any instant, and what the labels earned."""
+"""Looking back honestly: what the cleaned table held at any instant, and what labels and features were worth."""
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteflow.operators import history, trades
+from quoteflow.operators import forecast, history, trades
 from quoteflow.plans.gold import source_indicators
 from quoteflow.plans.silver import raw_snapshots
 from quoteflow.workspace import new_run_dir
 
+LOG = logging.getLogger(__name__)
+
+#: The forecast learns from what was known before this instant.
+FORECAST_SPLIT = dt.datetime(2026, 5, 25, tzinfo=dt.timezone.utc)
+
 
 def silver_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every state each cleaned quote has been in, with the time from which and up to which it held."""
@@ -21,3 +29,22 @@ def signal_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     columns = ["symbol", "event_ts", "close", "decision_signal", "stop_long", "stop_short"]
     source_indicators(spark, source_dir, "signal_trades").select(columns).write.parquet(path)
     return trades.signal_trades(spark.read.parquet(path))
+
+
+def next_return_forecast(spark: SparkSession, source_dir: str, split: dt.datetime = FORECAST_SPLIT) -> DataFrame:
+    """Fit on what was known before ``split``, then forecast the next return of every later row.
+
+    The coefficients and the errors on unseen rows are stored beside the forecasts.
+    """
+    run_dir = new_run_dir(spark, "next_return_forecast")
+    features = forecast.return_features(source_indicators(spark, source_dir, "next_return_forecast"))
+    features.write.parquet(f"{run_dir}/features")
+    features = spark.read.parquet(f"{run_dir}/features")
+    model = forecast.fit_returns(features, split)
+    spark.createDataFrame(list((model or {}).items()), "name string, coefficient double").coalesce(1).write.parquet(f"{run_dir}/model")
+    forecast.forecast_returns(features, model, split).write.parquet(f"{run_dir}/forecasts")
+    forecasts = spark.read.parquet(f"{run_dir}/forecasts")
+    errors = forecast.forecast_errors(forecasts)
+    errors.coalesce(1).write.parquet(f"{run_dir}/errors")
+    LOG.info("forecast errors: %s", spark.read.parquet(f"{run_dir}/errors").first())
+    return forecasts

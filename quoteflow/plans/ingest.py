@@ -190,13 +190,20 @@ def schema_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns of the raw table widened by an append, with their type and filled rows."""
     run_dir, _ = loaded_run(spark, source_dir, "schema_evolution")
     widened = raw_with_appended(spark, source_dir, f"{run_dir}/bronze").drop("batch_file")
-    names = widened.columns
-    counts = widened.agg(*[F.count(F.col(f"`{n}`")).alias(n) for n in names])
-    types = {f.name: f.dataType.simpleString() for f in widened.schema.fields}
-    stack = ", ".join(f"'{n}', '{types[n]}', `{n}`" for n in names)
-    return counts.selectExpr(
-        f"stack({len(names)}, {stack}) as (column_name, data_type, filled_rows)"
-    ).select("column_name", "data_type", F.col("filled_rows").cast("bigint"))
+    return column_report(widened)
+
+
+def column_report(table: DataFrame) -> DataFrame:
+    """One row per column: its name, type and rows that are not NULL. Names may hold any character."""
+    rows = [
+        F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.count(_column(f.name)).alias("filled_rows"),
+        )
+        for f in table.schema.fields
+    ]
+    return table.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
 
 
 def load_report(spark: SparkSession, source_dir: str) -> DataFrame:

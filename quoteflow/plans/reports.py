@@ -216,7 +216,7 @@ def bars(silver: DataFrame) -> DataFrame:
     finite = F.abs("close") < float("inf")
     price, at = F.when(finite, F.col("close")), F.when(finite, F.col("event_ts"))
     hours = silver.where(F.col("event_ts").isNotNull()).groupBy(
-        "symbol", F.date_trunc("hour", "event_ts").alias("bar_start")
+        "symbol", F.timestamp_seconds(F.floor(F.unix_seconds("event_ts") / 3600) * 3600).alias("bar_start")
     ).agg(
         F.min_by("close", at).alias("open"),
         F.max(price).alias("high"),

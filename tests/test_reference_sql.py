@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from quoteflow.operators.signals import GOLD_SOURCES
 from quoteflow.plans import gold, indicator_sql, ingest, raw_sql, report_sql, reports, silver
-from tests.helpers import assert_matches_sql
+from quoteflow.schema import GOLD_MEASURES
+from tests.helpers import assert_matches_sql, duck, normalise
 
 sel = indicator_sql.indicator_select_sql
 
@@ -18,7 +20,6 @@ RAW_JOBS = [
     (silver.silver_drop_report, raw_sql.SILVER_DROP_REPORT_SQL),
     (silver.silver_rebuild, indicator_sql.SILVER_ROWS_SQL),
     (ingest.schema_conform, raw_sql.SCHEMA_CONFORM_SQL),
-    (gold.gold_rebuild, indicator_sql.GOLD_ROWS_SQL),
     (reports.ingest_coverage, report_sql.INGEST_COVERAGE_SQL),
     (reports.golden_death_cross, report_sql.GOLDEN_DEATH_CROSS_SQL),
     (reports.symbol_alias_report, report_sql.SYMBOL_ALIAS_REPORT_SQL),
@@ -74,6 +75,23 @@ def test_raw_and_table_jobs_on_odd_data(spark, odd_dir, job):
     assert_matches_sql(fn(spark, odd_dir), odd_dir, sql)
 
 
+def test_indicator_table_on_odd_data(spark, odd_dir):
+    """Equal to the SQL, but for values on a rounding tie: noise in the last bit decides those."""
+    key = ["symbol", "event_ts"]
+    exact = gold.source_indicators(spark, odd_dir, "exact").toPandas()
+    tables = gold.gold_rebuild(spark, odd_dir).toPandas(), duck(odd_dir).execute(indicator_sql.GOLD_ROWS_SQL).df(), exact
+    found, expected, exact = (normalise(t).sort_values(key).reset_index(drop=True) for t in tables)
+    assert found[key].equals(expected[key]) and found[key].equals(exact[key])
+    for name, digits in GOLD_MEASURES:
+        units = found[name] * 10.0**digits, expected[name] * 10.0**digits
+        apart = (units[0].round() - units[1].round()).abs()
+        assert (found[name].isna() == expected[name].isna()).all()
+        from_tie = ((exact[GOLD_SOURCES[name]].astype(float).abs() * 10.0**digits) % 1 - 0.5).abs()
+        assert ((apart.fillna(0) == 0) | ((apart == 1) & (from_tie < 1e-6))).all(), name
+    for name in ("decision_signal", "llm_summary"):
+        assert (found[name].fillna("") == expected[name].fillna("")).all()
+
+
 @pytest.mark.parametrize("job", REPORT_JOBS, ids=_id)
 def test_report_jobs_on_clean_data(spark, small_dir, job):
     fn, sql = job
