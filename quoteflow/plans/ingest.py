@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.expressions import epoch_seconds_to_ts, utc_date
 from quoteflow.operators import cleanse
 from quoteflow.schema import QUOTE_FIELD_NAMES
-from quoteflow.sources import bronze, payloads
+from quoteflow.sources import bronze, compaction, payloads
 from quoteflow.sources.tables import source_table, spread
 from quoteflow.workspace import new_run_dir
 
@@ -116,7 +116,7 @@ def undeclared_field_report(spark: SparkSession, landed: DataFrame) -> DataFrame
 
 
 def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(bronze.quoted(name))
 
 
 def loaded_run(spark: SparkSession, source_dir: str, job: str) -> tuple[str, dict[str, int]]:
@@ -157,6 +157,15 @@ def ingest_day_partition(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def raw_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the landed payloads, then merge the small files the load left on each load date.
+
+    Per load date: its rows, and its data files before and after.
+    """
+    run_dir, _ = loaded_run(spark, source_dir, "raw_compaction")
+    return compaction.compact(spark, f"{run_dir}/bronze")
+
+
 def touched_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landed batch, the event dates its usable quotes fall on (partitions it can change)."""
     judged = payloads.with_verdicts(parsed_payloads(spark, source_dir))

@@ -61,14 +61,11 @@ def withdraw(
     appended = bronze.read_bronze(spark, bronze_path)
     of_load = F.col("ingest_date") == F.lit(ingest_date)
     withdrawn = appended.where(of_load)
-    loads = [r[0] for r in withdrawn.select("load_id").distinct().collect()]
-    if not loads:
+    if withdrawn.isEmpty():
         return []
     touched = restore_silver(spark, silver_path, withdrawn, [other_raw, appended.where(~of_load)])
     rewritten = refresh.merge_gold(spark, silver_path, gold_path, touched, withdrawn)
-    empty = withdrawn.drop(*bronze.PARTITION_COLUMNS).limit(0)
-    for load_id in loads:
-        empty.write.mode("overwrite").parquet(f"{bronze_path}/ingest_date={ingest_date}/load_id={load_id}")
+    bronze.empty_load_date(spark, bronze_path, ingest_date)
     return rewritten
 
 

@@ -11,6 +11,7 @@ rejected before anything is written.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.errors import AnalysisException
@@ -38,14 +39,20 @@ LOG = logging.getLogger(__name__)
 NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 PARTITION_COLUMNS = ["ingest_date", "load_id"]
+# Files merged from several loads keep each row's load here, as their folder names none of them.
+ROW_LOAD = "_row_load_id"
 
 
 class LossyBatchError(ValueError):
     """A batch holds a column whose type differs from the raw table's."""
 
 
-def stored_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The raw table's merged schema, or None when the table does not exist yet."""
+def quoted(name: str) -> str:
+    """A column name as Spark reads it back, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _file_schema(spark: SparkSession, path: str) -> StructType | None:
     try:
         return spark.read.option("mergeSchema", "true").parquet(path).schema
     except AnalysisException as error:
@@ -54,12 +61,42 @@ def stored_schema(spark: SparkSession, path: str) -> StructType | None:
         raise
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """The raw table; without any rows when no load has appended to it yet."""
-    schema = stored_schema(spark, path)
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The raw table's merged schema, or None when the table does not exist yet."""
+    schema = _file_schema(spark, path)
+    return schema and StructType([f for f in schema.fields if f.name != ROW_LOAD])
+
+
+def read_bronze(
+    spark: SparkSession, path: str, load_id: str | None = None, positions: bool = False
+) -> DataFrame:
+    """The raw table; without any rows when no load has appended to it yet.
+
+    With ``load_id``, only the folders of that load are read; its rows must not have been merged with
+    others. With ``positions``, ``_file`` and ``_row`` tell where each row is stored.
+    """
+    schema = _file_schema(spark, path)
     if schema is None:
         return spark.createDataFrame([], BRONZE_SCHEMA)
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    if load_id is not None:
+        rows = rows.where(F.col("load_id") == load_id)
+    places = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    if positions:
+        rows = rows.select("*", *places)
+    if ROW_LOAD in schema.names:
+        rows = rows.withColumn("load_id", F.coalesce(ROW_LOAD, "load_id")).drop(ROW_LOAD)
+    return rows
+
+
+def empty_load_date(spark: SparkSession, path: str, ingest_date: dt.date) -> None:
+    """Remove all rows of one load date; each of its folders keeps a file without rows."""
+    rows = spark.read.schema(_file_schema(spark, path)).parquet(path)
+    rows = rows.where(F.col("ingest_date") == F.lit(ingest_date))
+    folders = [r[0] for r in rows.select("load_id").distinct().collect()]
+    empty = rows.drop(*PARTITION_COLUMNS).limit(0)
+    for load_id in folders:
+        empty.write.mode("overwrite").parquet(f"{path}/ingest_date={ingest_date}/load_id={load_id}")
 
 
 def type_conflicts(stored: StructType | None, batch: StructType) -> list[str]:

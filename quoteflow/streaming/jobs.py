@@ -91,7 +91,7 @@ def load_micro_batch(
             .parquet(quarantine_path)
         )
         LOG.info("micro-batch %d: %d rows appended", batch_id, written)
-        return bronze.read_bronze(spark, bronze_path).where(F.col("load_id") == load_id)
+        return bronze.read_bronze(spark, bronze_path, load_id)
     finally:
         judged.unpersist()
 
