@@ -91,7 +91,7 @@ def load_payloads(
 def undeclared_field_report(spark: SparkSession, landed: DataFrame) -> DataFrame:
     """Load ``landed`` lines, then list the raw columns that came from keys nobody declared.
 
-    Per column: its type, the rows that hold a value, and when the first of them landed.
+    Per column: the key exactly as it was delivered, its type, the rows that hold a value, and when the first of them landed.
     """
     run_dir = new_run_dir(spark, "new_fields")
     load_payloads(spark, landed, f"{run_dir}/bronze", "new_fields", f"{run_dir}/quarantine")
@@ -100,7 +100,7 @@ def undeclared_field_report(spark: SparkSession, landed: DataFrame) -> DataFrame
     added = [f for f in raw.schema.fields if f.name not in declared]
     measures = [
         F.struct(
-            F.lit(f.name).alias("column_name"),
+            F.lit(f.metadata.get(payloads.KEY_NOTE, f.name)).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.count(_column(f.name)).alias("filled_rows"),
             F.min(F.when(_column(f.name).isNotNull(), F.col("ingest_ts"))).alias("first_landed_ts"),

@@ -31,16 +31,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from quoteflow.sources.payloads import BRONZE_SCHEMA
+from quoteflow.sources.payloads import BRONZE_SCHEMA, ROW_LOAD
+from quoteflow.sources.tables import NO_TABLE
 
 LOG = logging.getLogger(__name__)
 
-# What reading a folder that is missing or holds no data files raises.
-NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
 PARTITION_COLUMNS = ["ingest_date", "load_id"]
-# Files merged from several loads keep each row's load here, as their folder names none of them.
-ROW_LOAD = "_row_load_id"
 
 
 class LossyBatchError(ValueError):

@@ -43,6 +43,10 @@ BRONZE_PAYLOAD_COLUMNS = (
 
 # The raw table's columns, for a table that holds no load yet.
 _TYPES = {n: "string" if t == "json" else t for n, t in PAYLOAD_FIELDS}
+# Files merged from several loads keep each row's load here, as their folder names none of them.
+ROW_LOAD = "_row_load_id"
+# Where the schema notes which payload key an undeclared column holds.
+KEY_NOTE = "payload_key"
 BRONZE_SCHEMA = "payload_id bigint, ingest_ts timestamp, " + "".join(
     f"`{n}` {_TYPES[n]}, " for n in BRONZE_PAYLOAD_COLUMNS[3:]
 ) + "batch_file string, ingest_date date, load_id string"
@@ -208,10 +212,10 @@ def undeclared_columns(types: dict[str, str], stored: StructType | None) -> list
 
     A stored column keeps its type: values that do not fit it go to a column whose name ends in
     their own type. Spark takes names that differ only in case for the same, so a key that would
-    clash that way gets a checksum behind its name.
+    clash that way gets a checksum behind its name. The schema notes the exact key of each column.
     """
     known = {f.name: f.dataType.simpleString() for f in stored.fields} if stored else {}
-    reserved = {n.lower() for n in [*BRONZE_PAYLOAD_COLUMNS, "batch_file", "load_id", ""]}
+    reserved = {n.lower() for n in [*BRONZE_PAYLOAD_COLUMNS, "batch_file", "load_id", ROW_LOAD, ""]}
     taken = {n.lower(): n for n in known}
     columns = []
     for key, data_type in sorted(types.items()):
@@ -227,7 +231,7 @@ def undeclared_columns(types: dict[str, str], stored: StructType | None) -> list
         taken[name.lower()] = name
         text = F.col("other_fields")[F.lit(key)]["text"]
         value = text.try_cast("decimal(38,10)") if data_type == "bigint" else text
-        columns.append(value.try_cast(data_type).alias(name))
+        columns.append(value.try_cast(data_type).alias(name, metadata={KEY_NOTE: key}))
     return columns
 
 

@@ -12,8 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+# What reading a folder that is missing or holds no data files raises.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 DESCRIPTION_FOLDER = "_description"
 # The folder of rows whose partition column is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -82,6 +85,16 @@ def read_description(spark: SparkSession, path: str) -> str:
     return spark.read.text(f"{path}/{DESCRIPTION_FOLDER}").first()[0]
 
 
+def _data_files(spark: SparkSession, path: str) -> set[str]:
+    """The files of a table; none if it does not exist yet."""
+    try:
+        return set(spark.read.parquet(path).inputFiles())
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE:
+            return set()
+        raise
+
+
 def table_replace(
     spark: SparkSession,
     df: DataFrame,
@@ -90,8 +103,15 @@ def table_replace(
     date_col: str = "event_date",
     cluster_cols: Sequence[str] = ("symbol", "event_ts"),
 ) -> None:
-    """Replace a date-partitioned table whole and record its description."""
-    date_clustered_write(df, path, date_col, cluster_cols, mode="overwrite")
+    """Replace a date-partitioned table whole and record its description.
+
+    Spark puts the new files in place of the old ones when all of them are complete, so a failed write
+    leaves the old table as it was. Dates that the new table lacks are emptied last.
+    """
+    old = _data_files(spark, path)
+    date_clustered_write(df, path, date_col, cluster_cols, dynamic=True)
+    for folder in {f.rsplit("/", 2)[1] for f in old & _data_files(spark, path)}:
+        df.drop(date_col).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
     write_description(spark, path, description)
 
 

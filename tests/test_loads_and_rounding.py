@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.expressions import fixed_decimals_text, round_half_away
 from quoteflow.plans import ingest
 from quoteflow.sources import bronze, payloads
-from quoteflow.sources.tables import date_clustered_write
+from quoteflow.sources.tables import date_clustered_write, read_description, table_replace
 
 VALUES = [0.00335499963, 1.005, -1.005, 2.675, -0.0004, 1e30, 0.5, -2.5, 123456789.125, 1e-12]
 
@@ -78,3 +78,20 @@ def test_replacing_a_table_drops_its_old_partitions(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert spark.read.parquet(f"{tmp_path}/t").count() == 1
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    days = spark.range(4).select(
+        F.lit("A").alias("symbol"), F.col("id").alias("event_ts"), F.date_add(F.lit("2026-03-02"), F.col("id").cast("int")).alias("event_date")
+    )
+    table_replace(spark, days, path, "first")
+    broken = F.when(F.col("event_ts") == 3, F.raise_error(F.lit("made up for the test"))).otherwise(F.lit("B"))
+    with pytest.raises(Exception, match="made up for the test"):
+        table_replace(spark, days.withColumn("symbol", broken), path, "second")
+    assert sorted(spark.read.parquet(path).select("symbol", "event_ts").collect()) == [("A", i) for i in range(4)]
+    assert read_description(spark, path) == "first"
+
+    table_replace(spark, days.where("event_ts < 2").withColumn("symbol", F.lit("C")), path, "third")
+    assert sorted(spark.read.parquet(path).select("symbol", "event_ts").collect()) == [("C", 0), ("C", 1)]
+    assert read_description(spark, path) == "third"

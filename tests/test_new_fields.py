@@ -51,6 +51,13 @@ def test_undeclared_keys_become_columns(spark, tmp_path):
     assert (last["whole"], last["whole_string"], last["part"]) == (None, "many", 4.0)
 
 
+def test_keys_are_reported_exactly(spark, tmp_path):
+    keys = ["Fee", "fee", "dealer's fee", "a`b", "load_id"]
+    landed = [(i, dt.datetime(2024, 1, 2), "a", json.dumps({"symbol": "A", k: i})) for i, k in enumerate(keys)]
+    report = ingest.undeclared_field_report(spark, spark.createDataFrame(landed, LANDED)).collect()
+    assert sorted((r["column_name"], r["data_type"], r["filled_rows"]) for r in report) == sorted((k, "bigint", 1) for k in keys)
+
+
 def test_load_report_adds_up(spark, small_dir):
     report = ingest.load_report(spark, small_dir).orderBy("run_ts").toPandas()
     landed = ingest.source_table(spark, small_dir, "quote_payloads")
