@@ -54,11 +54,17 @@ def batch_type_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_payloads(
-    spark: SparkSession, landed: DataFrame, bronze_path: str, load_id: str, quarantine_path: str
+    spark: SparkSession,
+    landed: DataFrame,
+    bronze_path: str,
+    load_id: str,
+    quarantine_path: str,
+    report_path: str | None = None,
 ) -> dict[str, int]:
     """Load landed lines into the raw table at ``bronze_path``; quarantine what is left out.
 
-    Returns the load report: rows appended, batches rejected, lines skipped.
+    Returns the load report: rows appended, batches rejected, lines skipped. With ``report_path``, the
+    load also stores its :func:`run_figures` there; a retried load replaces its own.
     """
     # Parsed once and kept (memory, spilling to disk) for the verdicts, the append and the
     # quarantine; lost blocks are recomputed from the landed lines.
@@ -76,6 +82,12 @@ def load_payloads(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("load_id").parquet(quarantine_path)
         rejected = verdicts.where(~F.col("accepted")).count()
+        if report_path is not None:
+            others = bronze.read_bronze(spark, bronze_path).where(F.col("load_id") != load_id).count()
+            figures = run_figures(judged, others).withColumn("load_id", F.lit(load_id))
+            figures.coalesce(1).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("load_id").parquet(report_path)
         report = {
             "rows_appended": appended,
             "batches_rejected": int(rejected),
@@ -88,6 +100,32 @@ def load_payloads(
     return report
 
 
+def run_figures(judged: DataFrame, rows_before: int) -> DataFrame:
+    """What the runs in ``judged`` (parsed lines with verdicts) appended, rejected and skipped.
+
+    Runs start every minute and load the batches that were complete in it. A load that catches up on
+    several minutes has one row for each, also for those that append nothing. ``raw_rows`` counts the
+    raw table after the run, which held ``rows_before`` before the first.
+    """
+    valid, accepted = F.col("valid"), F.col("accepted")
+    batches = judged.groupBy("batch_file").agg(
+        F.date_trunc("minute", F.max("landed_ts")).alias("run_ts"),
+        F.bool_and(accepted).alias("accepted"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~valid).alias("lines_skipped"),
+        F.count_if(valid & ~accepted).alias("lines_rejected"),
+        F.count_if(valid & accepted).alias("rows_appended"),
+    )
+    runs = batches.groupBy("run_ts").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.count_if(~accepted).alias("batches_rejected"),
+        *[F.sum(c).alias(c) for c in ("lines", "lines_skipped", "lines_rejected", "rows_appended")],
+    )
+    # One row per minute: half a million for a year of missed runs.
+    so_far = F.sum("rows_appended").over(Window.orderBy("run_ts"))
+    return runs.withColumn("raw_rows", F.lit(rows_before) + so_far)
+
+
 def undeclared_field_report(spark: SparkSession, landed: DataFrame) -> DataFrame:
     """Load ``landed`` lines, then list the raw columns that came from keys nobody declared.
 
@@ -132,6 +170,23 @@ def loaded_run(spark: SparkSession, source_dir: str, job: str) -> tuple[str, dic
     return run_dir, report
 
 
+def growing_raw_table(spark: SparkSession, source_dir: str, job: str) -> str:
+    """A fresh run folder whose raw table, ``bronze``, holds the snapshots as its first load.
+
+    Later loads append to the same table.
+    """
+    run_dir = new_run_dir(spark, job)
+    snapshots = source_table(spark, source_dir, RAW_TABLE).withColumn("ingest_date", utc_date("ingest_ts"))
+    bronze.bronze_append(spark, snapshots.hint("rebalance", "ingest_date"), f"{run_dir}/bronze", RAW_TABLE)
+    return run_dir
+
+
+def load_into(spark: SparkSession, landed: DataFrame, run_dir: str, load_id: str) -> dict[str, int]:
+    """Append ``landed`` lines to the raw table of ``run_dir``, with its quarantine and load report."""
+    paths = f"{run_dir}/quarantine", f"{run_dir}/load_report"
+    return load_payloads(spark, landed, f"{run_dir}/bronze", load_id, *paths)
+
+
 def extract_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the landed payloads into the raw table and return the appended rows as stored."""
     run_dir, _ = loaded_run(spark, source_dir, "extract_to_bronze")
@@ -196,10 +251,11 @@ def raw_with_appended(spark: SparkSession, source_dir: str, appended_path: str)
 
 
 def schema_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Columns of the raw table widened by an append, with their type and filled rows."""
-    run_dir, _ = loaded_run(spark, source_dir, "schema_evolution")
-    widened = raw_with_appended(spark, source_dir, f"{run_dir}/bronze").drop("batch_file")
-    return column_report(widened)
+    """Columns of the stored raw table after an append has widened it, with their type and filled rows."""
+    run_dir = growing_raw_table(spark, source_dir, "schema_evolution")
+    load_into(spark, landed_payloads(spark, source_dir), run_dir, "payloads")
+    widened = bronze.read_bronze(spark, f"{run_dir}/bronze")
+    return column_report(widened.drop("batch_file", *bronze.PARTITION_COLUMNS))
 
 
 def column_report(table: DataFrame) -> DataFrame:
@@ -216,52 +272,7 @@ def column_report(table: DataFrame) -> DataFrame:
 
 
 def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per load run, as stored for monitoring: what it appended, rejected and skipped.
-
-    Runs start every minute and load the batches that were complete in it. The figures are read
-    from what the load stored (raw table and quarantine), so a run that appends nothing still has
-    its row. The report is partitioned by day; writing a day again replaces its rows.
-    """
-    run_dir, _ = loaded_run(spark, source_dir, "load_report")
-    count = F.count(F.lit(1))
-    landed = source_table(spark, source_dir, PAYLOAD_TABLE).groupBy("batch_file").agg(
-        F.date_trunc("minute", F.max("landed_ts")).alias("run_ts"), count.alias("lines")
-    )
-    appended = bronze.read_bronze(spark, f"{run_dir}/bronze").groupBy("batch_file").agg(
-        count.alias("rows_appended")
-    )
-    quarantine = spark.read.schema("batch_file string, reason string").parquet(
-        f"{run_dir}/quarantine"
-    )
-    left_out = quarantine.groupBy("batch_file").agg(
-        F.count_if(F.col("reason") == "not_object").alias("lines_skipped"),
-        F.count_if(F.col("reason") == "batch_rejected").alias("lines_rejected"),
-    )
-
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0)).alias(name)
-
-    runs = (
-        landed.join(appended, "batch_file", "left")
-        .join(left_out, "batch_file", "left")
-        .groupBy("run_ts")
-        .agg(
-            count.alias("batches"),
-            F.count_if(F.col("lines_rejected") > 0).alias("batches_rejected"),
-            *map(total, ("lines", "lines_skipped", "lines_rejected", "rows_appended")),
-        )
-        .withColumn("run_date", utc_date("run_ts"))
-    )
-    # Rows so far: those of earlier days, from one row per day, and those of the day's own runs.
-    days = runs.groupBy("run_date").agg(F.sum("rows_appended").alias("_rows"))
-    earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
-    before = days.select("run_date", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    snapshots = source_table(spark, source_dir, RAW_TABLE).count()
-    in_day = Window.partitionBy("run_date").orderBy("run_ts")
-    so_far = F.lit(snapshots) + F.col("_before") + F.sum("rows_appended").over(in_day)
-    report = runs.join(before, "run_date").withColumn("raw_rows", so_far).drop("_before")
-    path = f"{run_dir}/load_report"
-    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "run_date"
-    ).parquet(path)
-    return spark.read.schema(report.schema).parquet(path).drop("run_date")
+    """One row per load run, as the load itself stored it for monitoring; see :func:`run_figures`."""
+    run_dir = growing_raw_table(spark, source_dir, "load_report")
+    load_into(spark, landed_payloads(spark, source_dir), run_dir, "payloads")
+    return spark.read.parquet(f"{run_dir}/load_report").drop("load_id")

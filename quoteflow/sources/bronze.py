@@ -4,14 +4,16 @@ Layout: ``<path>/ingest_date=<load date>/load_id=<batch>/part-*.parquet``. Each
 only its own ``load_id`` folders with a dynamic partition overwrite, so re-running the same
 load (a retried task, a restarted stream) replaces its own files instead of adding copies,
 while a new load of the same payloads (a replay) is appended again, as a raw log should be.
-New payload fields become new columns; readers merge the Parquet schemas, so older rows read
-NULL in them. A column never changes type: a batch whose types differ from the stored ones is
-rejected before anything is written.
+New payload fields become new columns, in which older rows read NULL. The table's columns are kept
+in ``<path>/_schema`` and only ever widened, so that loads and readers need not open every file to
+learn them. A column never changes type: a batch whose types differ from the stored ones is rejected
+before anything is written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 
 from pyspark.errors import AnalysisException
@@ -20,12 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     ByteType,
+    DateType,
     DoubleType,
     FloatType,
     IntegerType,
     LongType,
     ShortType,
     StringType,
+    StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
@@ -37,6 +41,7 @@ from quoteflow.sources.tables import NO_TABLE
 LOG = logging.getLogger(__name__)
 
 PARTITION_COLUMNS = ["ingest_date", "load_id"]
+SCHEMA_FOLDER = "_schema"
 
 
 class LossyBatchError(ValueError):
@@ -48,7 +53,21 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _noted_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The columns kept beside the table; None if there are none yet or they are being replaced."""
+    try:
+        note = spark.read.text(f"{path}/{SCHEMA_FOLDER}", wholetext=True).first()
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE:
+            return None
+        raise
+    return note and StructType.fromJson(json.loads(note[0]))
+
+
 def _file_schema(spark: SparkSession, path: str) -> StructType | None:
+    noted = _noted_schema(spark, path)
+    if noted is not None:
+        return noted
     try:
         return spark.read.option("mergeSchema", "true").parquet(path).schema
     except AnalysisException as error:
@@ -57,6 +76,22 @@ def _file_schema(spark: SparkSession, path: str) -> StructType | None:
         raise
 
 
+def _widen(spark: SparkSession, path: str, batch: StructType) -> None:
+    """Add the columns that only ``batch`` has to those kept beside the table.
+
+    This comes before the rows are written: a write that then fails leaves a column without values,
+    never values without a column.
+    """
+    fields = {f.name: f for f in (_file_schema(spark, path) or StructType()).fields}
+    for f in [*batch.fields, StructField(ROW_LOAD, StringType())]:
+        fields.setdefault(f.name, StructField(f.name, f.dataType, True, f.metadata))
+    data = [f for name, f in fields.items() if name not in PARTITION_COLUMNS]
+    schema = StructType([*data, StructField("ingest_date", DateType()), StructField("load_id", StringType())])
+    if schema != _noted_schema(spark, path):
+        note = spark.createDataFrame([(schema.json(),)], "value string").coalesce(1)
+        note.write.mode("overwrite").text(f"{path}/{SCHEMA_FOLDER}")
+
+
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
     """The raw table's merged schema, or None when the table does not exist yet."""
     schema = _file_schema(spark, path)
@@ -126,6 +161,7 @@ def bronze_append(
     conflicts = type_conflicts(stored_schema(spark, path), batch.schema)
     if conflicts:
         raise LossyBatchError(f"load {load_id} rejected, type changes: {', '.join(conflicts)}")
+    _widen(spark, path, batch.schema)
     observation = Observation(f"bronze_append_{load_id}")
     observed = batch.withColumn("load_id", F.lit(load_id)).observe(
         observation, F.count(F.lit(1)).alias("rows")

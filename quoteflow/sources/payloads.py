@@ -114,13 +114,14 @@ def _undeclared_fields() -> Column:
     return F.when(F.coalesce(unknown, F.lit(-1)) != 0, F.transform_values(undeclared, described))
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
+def parse_payloads(payloads: DataFrame, list_unfit: bool = False) -> DataFrame:
     """One row per landed line: ``valid``, typed fields, and ``bad_values`` for the line.
 
     ``other_fields`` maps every key without a declared type to its value's JSON kind and text.
 
     ``valid`` is true when the line is a JSON object. For invalid lines every field is NULL
     and ``bad_values`` is 0. Keeps ``payload_id``, ``landed_ts``, ``batch_file`` and ``payload``.
+    With ``list_unfit``, ``unfit_columns`` names the columns whose value does not fit, in table order.
     """
     parsed = payloads.select(
         "payload_id",
@@ -139,12 +140,14 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     valid = F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull() & one_object
     values: list[Column] = []
     bad: list[Column] = []
+    unfit: list[Column] = []
     for name, target in PAYLOAD_FIELDS:
         v = F.col(f"_p.`{name}`")
         value, not_fit = _typed_value(v, F.schema_of_variant(v), target)
         out_type = "string" if target == "json" else target
         values.append(F.when(valid, value).cast(out_type).alias(name))
         bad.append(F.when(valid & not_fit, 1).otherwise(0))
+        unfit.append(F.when(valid & not_fit, name))
     bad_values = bad[0]
     for b in bad[1:]:
         bad_values = bad_values + b
@@ -157,6 +160,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         *values,
         bad_values.cast("bigint").alias("bad_values"),
         F.when(valid, _undeclared_fields()).alias("other_fields"),
+        *([F.array_compact(F.array(*unfit)).alias("unfit_columns")] if list_unfit else []),
     )
 
 
@@ -264,4 +268,5 @@ def rejected_rows(parsed_with_verdicts: DataFrame) -> DataFrame:
         F.when(~F.col("valid"), F.lit("not_object")).otherwise(F.lit("batch_rejected")).alias(
             "reason"
         ),
+        "landed_ts",
     )
