@@ -36,13 +36,21 @@ def _snap_zero(c: Column) -> Column:
 
 
 def decision_signal(
-    bandwidth: Column, rsi: Column, z: Column, hist: Column, slope: Column
+    bandwidth: Column,
+    rsi: Column,
+    z: Column,
+    hist: Column,
+    slope: Column,
+    squeeze: Column | float = SQUEEZE_BANDWIDTH,
 ) -> Column:
-    """Six-way label; the first rule that holds wins, a NULL makes its rule false."""
+    """Six-way label; the first rule that holds wins, a NULL makes its rule false.
+
+    Bands narrower than ``squeeze`` are a squeeze.
+    """
     h = _snap_zero(hist)
     s = _snap_zero(slope)
     return (
-        F.when(bandwidth < SQUEEZE_BANDWIDTH, SIGNAL_SQUEEZE)
+        F.when(bandwidth < squeeze, SIGNAL_SQUEEZE)
         .when((rsi > RSI_OVERBOUGHT) & (z > Z_EXTREME), SIGNAL_OVERBOUGHT)
         .when((rsi < RSI_OVERSOLD) & (z < -Z_EXTREME), SIGNAL_OVERSOLD)
         .when((h > 0) & (s > 0), SIGNAL_BUY_TREND)

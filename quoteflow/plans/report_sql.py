@@ -113,3 +113,25 @@ prices AS (
 )
 SELECT symbol, bar_start, open, high, low, close, so_far - coalesce(before, 0) AS volume, ticks
 FROM prices JOIN reached USING (symbol, bar_start)"""
+
+RISK_REPORT_SQL = "WITH " + SILVER_CTE + """,
+ticks AS (
+    SELECT symbol, event_ts, close FROM silver WHERE event_ts IS NOT NULL AND isfinite(close)
+),
+coin AS (SELECT event_ts AS coin_ts, close AS price FROM ticks WHERE symbol = 'KVRX0-USD'),
+priced AS (SELECT * FROM ticks ASOF LEFT JOIN coin ON event_ts >= coin_ts),
+moves AS (
+    SELECT symbol, event_ts, close / max(close) OVER w - 1 AS fall,
+        ln(close / lag(close) OVER w) AS r, ln(price / lag(price) OVER w) AS b
+    FROM priced WINDOW w AS (PARTITION BY symbol ORDER BY event_ts)
+),
+paired AS (
+    SELECT *, CASE WHEN b IS NOT NULL THEN r END AS own, CASE WHEN r IS NOT NULL THEN b END AS market
+    FROM moves
+)
+SELECT symbol, count(*) AS ticks, stddev_samp(r) AS volatility, min(fall) AS max_drawdown,
+    CASE WHEN min(fall) < 0 THEN min({'fall': fall, 'ts': event_ts}).ts END AS trough_ts,
+    CASE WHEN min(market) < max(market) THEN covar_samp(own, market) / var_samp(market) END AS beta,
+    CASE WHEN min(market) < max(market) AND min(own) < max(own) THEN corr(own, market) END
+        AS correlation
+FROM paired GROUP BY symbol"""
