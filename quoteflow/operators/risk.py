@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.functions.expressions import safe_div
 from quoteflow.operators.blocks import block_widths, with_previous
 
 #: The coin whose price stands for the market.
@@ -71,11 +72,15 @@ def risk_report(ticks: DataFrame, rows_per_block: int | None = None) -> DataFram
     def varies(c: Column) -> Column:
         return F.min(c) < F.max(c)
 
+    # Aggregates are computed for every symbol, whatever condition they stand under, and F.corr fails
+    # on a price that never moves. Hence the correlation from its parts.
+    shared = F.covar_samp(own, market)
+    deviations = F.stddev_samp(own) * F.stddev_samp(market)
     returns = moves.groupBy("symbol").agg(
         F.count("*").alias("ticks"),
         F.stddev_samp("r").alias("volatility"),
-        F.when(varies(market), F.covar_samp(own, market) / F.var_samp(market)).alias("beta"),
-        F.when(varies(market) & varies(own), F.corr(own, market)).alias("correlation"),
+        F.when(varies(market), safe_div(shared, F.var_samp(market))).alias("beta"),
+        F.when(varies(market) & varies(own), safe_div(shared, deviations)).alias("correlation"),
     )
     return returns.join(worst_falls(ticks, rows_per_block), "symbol").select(
         "symbol", "ticks", "volatility", "max_drawdown", "trough_ts", "beta", "correlation"

@@ -31,6 +31,20 @@ def test_risk_does_not_depend_on_blocks(spark):
     ticks.unpersist()
 
 
+def test_risk_of_a_price_that_never_moves(spark):
+    # Made-up prices: the market coin moves, the other symbol is pegged.
+    rows = spark.range(40).select(
+        F.when(F.col("id") % 2 == 0, risk.REFERENCE_COIN).otherwise("PEGGED").alias("symbol"),
+        F.timestamp_seconds(1_772_000_000 + F.col("id") * 60).alias("event_ts"),
+        F.when(F.col("id") % 2 == 0, 100.0 + F.col("id") % 7).otherwise(1.0).alias("close"),
+    )
+    found = {r["symbol"]: r for r in risk.risk_report(risk.with_reference_price(rows)).collect()}
+    pegged = found["PEGGED"]
+    assert (pegged["ticks"], pegged["volatility"], pegged["max_drawdown"], pegged["beta"]) == (20, 0, 0, 0)
+    assert pegged["trough_ts"] is None and pegged["correlation"] is None
+    assert found[risk.REFERENCE_COIN]["correlation"] == pytest.approx(1)
+
+
 def test_sweep_equals_a_plain_walk_per_setting(spark, odd_dir):
     found = {tuple(r)[:4]: tuple(r)[4:] for r in backtest.rule_sweep(spark, odd_dir).collect()}
     ind = gold.source_indicators(spark, odd_dir, "test_sweep").where(F.abs("close") < float("inf")).persist()
