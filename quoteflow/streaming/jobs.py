@@ -1,9 +1,9 @@
 """Structured Streaming jobs over landed payload files.
 
 Landing files hold the columns of the landed-payload table (``payload_id``, ``landed_ts``,
-``batch_file``, ``payload``); one file is one load batch. The file source hands whole files to
-each micro-batch, so a batch file is judged whole, and ``maxFilesPerTrigger`` bounds the work of
-one micro-batch. Every sink is written from ``foreachBatch``:
+``batch_file``, ``payload``); a file holds one load batch or several, each of them whole. The file
+source hands whole files to each micro-batch, so a batch is judged whole, and ``maxFilesPerTrigger``
+bounds the work of one micro-batch. To catch up on many small batches, land them in few files. Every sink is written from ``foreachBatch``:
 
 * the raw append uses the micro-batch id as its ``load_id``; a retried micro-batch overwrites
   its own partitions instead of adding copies;
@@ -31,10 +31,12 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow.functions.expressions import utc_date
 from quoteflow.operators import cleanse
 from quoteflow.operators.blocks import MAX_BROADCAST_SYMBOLS, checked_broadcast
+from quoteflow.plans import ingest
 from quoteflow.plans.refresh import merge_gold, merge_silver
 from quoteflow.plans.reports import signal_change_rows
 from quoteflow.schema import GOLD_COLUMN_NAMES
 from quoteflow.sources import bronze, payloads
+from quoteflow.sources.tables import spread
 
 LOG = logging.getLogger(__name__)
 
@@ -76,24 +78,10 @@ def load_micro_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, bronze_path: str, quarantine_path: str
 ) -> DataFrame:
     """Append one micro-batch's accepted lines to the raw table; returns the accepted rows."""
-    judged = payloads.with_verdicts(payloads.parse_payloads(batch)).cache()
-    try:
-        load_id = f"stream-{batch_id:09d}"
-        stored = bronze.stored_schema(spark, bronze_path)
-        rows = payloads.accepted_rows(judged, stored, widen=True)
-        written = bronze.bronze_append(spark, rows, bronze_path, load_id)
-        (
-            payloads.rejected_rows(judged)
-            .withColumn("load_id", F.lit(load_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(quarantine_path)
-        )
-        LOG.info("micro-batch %d: %d rows appended", batch_id, written)
-        return bronze.read_bronze(spark, bronze_path, load_id)
-    finally:
-        judged.unpersist()
+    load_id = f"stream-{batch_id:09d}"
+    report = ingest.load_payloads(spark, spread(batch), bronze_path, load_id, quarantine_path)
+    LOG.info("micro-batch %d: %s", batch_id, report)
+    return bronze.read_bronze(spark, bronze_path, load_id)
 
 
 def stream_ingest(
