@@ -126,3 +126,19 @@ def test_stream_ingest_appends_each_line_once(spark, tmp_path):
     stored = ingest.bronze.read_bronze(spark, f"{root}/bronze")
     assert stored.count() == sum(len(s) for s in STEPS)
     assert stored.select("payload_id").distinct().count() == stored.count()
+
+
+def test_batches_that_share_a_landing_file_are_judged_apart(spark, tmp_path):
+    root = str(tmp_path)
+    # Made-up lines; the price of the last one is deliberately no number.
+    lines = [("good", TICKS[1]), ("good", TICKS[2]), ("bad", TICKS[4]), ("bad", _line(T[4], "n/a", 1, 1, 1))]
+    landed = dt.datetime(2024, 1, 2, 1)
+    rows = [(i, landed, name, line) for i, (name, line) in enumerate(lines)]
+    spark.createDataFrame(rows, jobs.LANDING_SCHEMA).coalesce(1).write.parquet(f"{root}/landing")
+    query = jobs.stream_ingest(spark, f"{root}/landing", f"{root}/bronze", f"{root}/checkpoint", trigger="available_now")
+    query.awaitTermination()
+    assert query.exception() is None
+    stored = ingest.bronze.read_bronze(spark, f"{root}/bronze")
+    assert sorted(r[0] for r in stored.select("payload_id").collect()) == [0, 1]
+    left_out = spark.read.parquet(f"{root}/bronze_quarantine").select("payload_id", "reason").collect()
+    assert sorted(map(tuple, left_out)) == [(2, "batch_rejected"), (3, "batch_rejected")]
