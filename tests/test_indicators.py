@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +121,24 @@ def test_blocks_do_not_change_results(spark, small_dir):
     whole = gold_rows(silver).toPandas()
     split = gold_rows(silver, rows_per_block=40).toPandas()
     assert_frames_equal(split, whole)
+
+
+def test_java_compiles_the_code_of_the_indicator_table(spark):
+    rows = series(spark, _one_minute_series("AAA", [100.0, 101.0, 99.5]))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            gold_rows(rows).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
+    # Longer methods are never compiled to machine code.
+    assert sizes and max(sizes) <= 8000
+
+
+def test_an_infinite_close_leaves_later_frames_alone(spark):
+    closes = [100.0, float("inf"), *[100.0 + i for i in range(30)]]
+    found = indicator_frame(series(spark, _one_minute_series("AAA", closes))).orderBy("event_ts").toPandas()
+    assert found["sma_12"].isna().tolist() == [False] + [True] * 12 + [False] * 19
+    assert found["sma_12"].iloc[-1] == pytest.approx(sum(closes[-12:]) / 12)
