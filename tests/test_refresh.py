@@ -64,3 +64,20 @@ def test_date_slice_reads_no_later_rows(spark, small_dir):
         *GOLD_COLUMN_NAMES
     )
     assert_frames_equal(sliced.toPandas(), expected.toPandas())
+
+
+def test_indicators_of_a_date_range_read_the_cleaned_table_once(spark, small_dir):
+    run_dir = new_run_dir(spark, "slice_reads")
+    silver = write_silver(spark, ingest.source_table(spark, small_dir, "quote_snapshots"), f"{run_dir}/silver")
+    sliced = gold.gold_for_dates(silver, dt.date(2026, 4, 1), dt.date(2026, 4, 7))
+    # The series is stored before it is cut into blocks, which read it several times.
+    assert not set(sliced.inputFiles()) & set(silver.inputFiles())
+
+
+def test_differing_dates_compare_rows_with_nulls_and_repeats(spark):
+    days = [dt.date(2026, 1, n) for n in range(1, 6)]
+    columns = "event_date date, a double, b double"
+    fresh = [(days[0], 1.0, None), (days[1], 1.0, 2.0), (days[1], 1.0, 2.0), (days[2], float("nan"), None), (days[4], 0.0, 1.0)]
+    old = [(days[0], None, 1.0), (days[1], 1.0, 2.0), (days[2], float("nan"), None), (days[3], 1.0, 1.0), (days[4], 0.0, 1.0)]
+    found = refresh.differing_dates(spark.createDataFrame(fresh, columns), spark.createDataFrame(old, columns))
+    assert found == {days[0]: True, days[1]: True, days[3]: False}
