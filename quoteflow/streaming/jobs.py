@@ -37,7 +37,7 @@ from quoteflow.plans.refresh import merge_gold, merge_silver
 from quoteflow.plans.reports import signal_change_rows
 from quoteflow.schema import GOLD_COLUMN_NAMES
 from quoteflow.sources import bronze, payloads
-from quoteflow.sources.tables import spread
+from quoteflow.sources.tables import spread, stored
 
 LOG = logging.getLogger(__name__)
 
@@ -268,7 +268,7 @@ def merge_alerts(
     else:
         since = F.lit(min(d for d in touched if d is not None))
         timed = cleanse.typed_valid_rows(new_rows).where(F.col("event_ts").isNotNull())
-        keys = checked_broadcast(timed.select("symbol").distinct(), MAX_BROADCAST_SYMBOLS)
+        keys = checked_broadcast(stored(timed.select("symbol").distinct(), "alert_symbols"), MAX_BROADCAST_SYMBOLS)
         touched = gold.join(keys, "symbol", "left_semi")
         newest_first = Window.partitionBy("symbol").orderBy(F.col("event_ts").desc())
         last_before = (
@@ -278,9 +278,9 @@ def merge_alerts(
             .drop("_rn")
         )
         recent = touched.where(F.col("event_date") >= since)
-        changes = signal_change_rows(recent.unionByName(last_before)).where(
-            utc_date("event_ts") >= since
-        )
+        # Stored once, as finding each label's predecessor reads the rows several times.
+        labels = recent.unionByName(last_before).select("symbol", "event_ts", "decision_signal", "price_close")
+        changes = signal_change_rows(stored(labels, "alert_labels")).where(utc_date("event_ts") >= since)
         kept = previous.join(keys, "symbol", "left_anti").unionByName(
             previous.join(keys, "symbol", "left_semi").where(utc_date("event_ts") < since)
         )
