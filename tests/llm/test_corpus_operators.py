@@ -59,6 +59,17 @@ def test_chunked_encoding_equals_plain_encoding():
             assert np.frombuffer(ids, "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_common_characters_take_no_whole_call_of_the_tokenizer(monkeypatch):
+    tokenizer = tokenizer_text("byte_bpe_50k.json")
+    encoder, sent = ChunkEncoder(tokenizer), []
+    whole = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(texts) or whole(texts))
+    text = "First it's he''s O'Rourke, größer\nNext; ёлка! x2y&& __a__ I'LL 1,234.5 'twas <|endoftext|> a<|endoftext|>b."
+    expected = Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode([text])[0], "<u2").tolist() == expected
+    assert "First" in sent and not any("ёлка" in t or "größer" in t or "1,234.5" in t for t in sent)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 4), max_size=6), st.integers(0, 90))
 def test_closest_fill_is_the_best_subset_sum(counts, capacity):
