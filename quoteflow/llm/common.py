@@ -67,6 +67,11 @@ def kept(use: str, key: str, make: Callable[[], object]):
     return _KEPT[use, key]
 
 
+def forget_kept() -> None:
+    """Free what this process kept for an earlier operator, for tasks that need the memory themselves."""
+    _KEPT.clear()
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit integers over the whole range (the finaliser of the splitmix generator)."""
     x = values.astype(np.uint64, copy=True)

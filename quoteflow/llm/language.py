@@ -173,7 +173,7 @@ class LanguageModel:
 class Identifier:
     """Applies a model to whole texts; the first ``max_cached`` words keep their costs."""
 
-    def __init__(self, model: LanguageModel, max_cached: int = 600_000):
+    def __init__(self, model: LanguageModel, max_cached: int = 150_000):
         self.model, self._max_cached = model, max_cached
         self._at: dict[str, int] = {}
         self._costs = np.zeros((0, len(model.languages) + 1))

@@ -12,7 +12,7 @@ links that hold groups together, so no link is lost and no group is multiplied o
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.common import mixed, stored, table, with_findings
+from quoteflow.llm.common import forget_kept, mixed, stored, table, with_findings
 
 BANDS, BAND_ROWS = 32, 5
 #: Low bits kept of each minimum.
@@ -28,7 +28,7 @@ BITS = 2
 #: Standard errors by which an estimate may fall short of the wanted similarity.
 ERRORS = 5
 #: Documents of a family that are compared at once, and shingles at a time.
-BLOCK, COLUMNS = 512, 4096
+BLOCK, COLUMNS = 512, 1024
 #: Up to so many candidates, their ids and places are sent to all executors (24 bytes each).
 BROADCAST_ROWS = 2_000_000
 
@@ -174,15 +174,17 @@ def _compared(tiles: DataFrame, percent: int) -> DataFrame:
             ids = [[rows[pair[side]]["id"] for pair in found] for side in (0, 1)]
             return pa.RecordBatch.from_arrays([pa.array(i, id_type) for i in ids], names=["a", "b"])
 
+        forget_kept()
         tile, rows, id_type = None, [], None
         for batch in batches:
             id_type = batch.schema.field("id").type
-            for row in batch.to_pylist():
-                if (row["family"], row["tile"]) != tile and rows:
-                    yield links(rows)
-                    rows = []
-                tile = row["family"], row["tile"]
-                rows.append(row)
+            for at in range(0, batch.num_rows, BLOCK):
+                for row in batch.slice(at, BLOCK).to_pylist():
+                    if (row["family"], row["tile"]) != tile and rows:
+                        yield links(rows)
+                        rows = []
+                    tile = row["family"], row["tile"]
+                    rows.append(row)
         if rows:
             yield links(rows)
 
@@ -231,6 +233,10 @@ def near_duplicates(
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
+    def prepared(find: Callable[[list[str | None]], list]) -> Callable[[list[str | None]], list]:
+        forget_kept()
+        return find
+
     def sketch(texts: list[str | None]) -> list:
         sets = [shingle_hashes(t, shingle_words) for t in texts]
         return [[len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], list(band_hashes(minima(sets)))]
@@ -239,7 +245,7 @@ def near_duplicates(
         sets = [shingle_hashes(t, shingle_words) for t in texts]
         return [[b.tobytes() for b in low_bits(minima(sets))], [s.tobytes() for s in sets]]
 
-    found = with_findings(docs, "text", lambda: sketch, "n_shingles long, set_key binary, bands array<long>")
+    found = with_findings(docs, "text", lambda: prepared(sketch), "n_shingles long, set_key binary, bands array<long>")
     sketched = stored(found.select("row.id", "n_shingles", "set_key", "bands"), "sketches")
     usable = sketched.where("n_shingles > 0 and id is not null")
     classes = stored(usable.groupBy("set_key").agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands")), "classes")
@@ -258,7 +264,7 @@ def near_duplicates(
     if members.count() <= BROADCAST_ROWS:
         members = F.broadcast(members)
     texts = docs.join(members, "id")
-    detailed = with_findings(texts, "text", lambda: detail, "bits binary, shingles binary")
+    detailed = with_findings(texts, "text", lambda: prepared(detail), "bits binary, shingles binary")
     detailed = stored(detailed.select("row.id", "row.family", "row.blocks", "row.block", "bits", "shingles"), "members")
     joined = connected(_links(detailed, percent)).toDF("first", "component")
 

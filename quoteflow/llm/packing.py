@@ -30,6 +30,8 @@ WINDOW = 4096
 BLOCK_TOKENS = 2_000_000
 #: Sequence ids of one task; tasks count from multiples of it.
 SEQUENCES_PER_TASK = 1 << 38
+#: Pieces that are handed over at a time.
+PIECES_AT_ONCE = 500
 
 
 def closest_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -160,14 +162,15 @@ def pack_documents(
         packer = _Packer(window, TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
         held, names = 0, schema.fieldNames()
 
-        def packed(last: bool) -> pa.RecordBatch:
+        def packed(last: bool) -> Iterator[pa.RecordBatch]:
             packer.pack(last)
-            columns = list(zip(*packer.out, strict=True)) or [()] * len(names)
-            packer.out = []
-            ids = pa.array([x.astype("<u4").tobytes() for x in columns[-1]], pa.binary())
+            pieces, packer.out = packer.out, []
             kinds = [id_type, *[pa.int64()] * 5]
-            arrays = [pa.array(c, k) for c, k in zip(columns[:-1], kinds, strict=True)]
-            return pa.RecordBatch.from_arrays([*arrays, ids], names=names)
+            for at in range(0, len(pieces), PIECES_AT_ONCE):
+                *columns, ids = zip(*pieces[at : at + PIECES_AT_ONCE], strict=True)
+                arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+                arrays.append(pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
 
         id_type = None
         for batch in batches:
@@ -180,10 +183,10 @@ def pack_documents(
                     packer.add(key, tokens)
                     held += len(tokens)
                 if held >= BLOCK_TOKENS:
-                    yield packed(last=False)
+                    yield from packed(last=False)
                     held = 0
         if id_type is not None:
-            yield packed(last=True)
+            yield from packed(last=True)
 
     return docs.select(id_column, text_column).mapInArrow(pack, schema)
 

@@ -12,7 +12,6 @@ tokenizer's model, which is a third of the cost of a whole call.
 from __future__ import annotations
 
 import codecs
-import json
 import os
 import re
 from array import array
@@ -66,11 +65,11 @@ class ChunkEncoder:
     """Encodes texts to little-endian unsigned ids of ``width`` bytes each.
 
     The first ``max_cached`` chunks are remembered, which includes the frequent ones. Later ones
-    are forgotten after each call.
+    are never stored beyond a call.
     """
 
-    def __init__(self, tokenizer_json: str, max_cached: int = 1_200_000):
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer_json: str, max_cached: int = 600_000):
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -79,19 +78,18 @@ class ChunkEncoder:
         self._max_cached = max_cached
         self._inner: dict[str, bytes] = {}
         self._mark = self._tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
-        parts = json.loads(tokenizer_json)
-        cut = parts.get("pre_tokenizer") or {}
+        cut = self._tokenizer.pre_tokenizer
         self._byte_level = (
-            cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut["add_prefix_space"]
-            and parts["model"].get("type") == "BPE" and not parts.get("normalizer")
+            isinstance(cut, pre_tokenizers.ByteLevel) and cut.use_regex and not cut.add_prefix_space
+            and isinstance(self._tokenizer.model, models.BPE) and self._tokenizer.normalizer is None
         )
-        self._added = [t["content"] for t in parts.get("added_tokens", [])]
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self._code, e.ids).tobytes() for e in found]
 
-    def _learn_common(self, chunks: set[str]) -> set[str]:
+    def _learn_common(self, chunks: set[str], into: dict[str, bytes]) -> set[str]:
         """Encode those new chunks that are of common characters only; returns the others."""
         text = " ".join(chunks)
         added = [t for t in self._added if t in text]
@@ -105,7 +103,7 @@ class ChunkEncoder:
         for chunk in common:
             first, *rest = PIECE.findall(f" {chunk}")
             if not rest:
-                inner[chunk] = pieces.get(first) or ids_of(first)
+                into[chunk] = pieces.get(first) or ids_of(first)
                 continue
             ids = pieces.get(first) or inner.get(first[1:])
             if not ids:
@@ -114,15 +112,15 @@ class ChunkEncoder:
                 if piece not in pieces:
                     pieces[piece] = ids_of(piece)
                 ids += pieces[piece]
-            inner[chunk] = ids
+            into[chunk] = ids
         return chunks.difference(common)
 
-    def _learn(self, chunks: set[str]) -> None:
+    def _learn(self, chunks: set[str], into: dict[str, bytes]) -> None:
         """Encode new chunks, many to a call: a call costs ten times as much as a chunk."""
         if self._byte_level:
-            chunks = self._learn_common(chunks)
+            chunks = self._learn_common(chunks, into)
         alone = [c for c in chunks if MARK in c]
-        self._inner.update(zip(alone, self._encode([f" {c}" for c in alone]), strict=True))
+        into.update(zip(alone, self._encode([f" {c}" for c in alone]), strict=True))
         plain = list(chunks.difference(alone))
         groups = [plain[i : i + CHUNKS_PER_CALL] for i in range(0, len(plain), CHUNKS_PER_CALL)]
         joined = ["".join(f" {c} {MARK}" for c in group) for group in groups]
@@ -132,7 +130,7 @@ class ChunkEncoder:
             starts = [0, *ends[:-1].tolist()]
             ends = (ends - len(self._mark)).tolist()
             data, w = ids.tobytes(), self.width
-            self._inner.update(
+            into.update(
                 (c, data[a * w : b * w]) for c, a, b in zip(group, starts, ends, strict=True)
             )
 
@@ -153,17 +151,17 @@ class ChunkEncoder:
 
     def _encode_even(self, texts: list[str]) -> list[bytes]:
         """The ids of texts that can be cut at every space: each different chunk is looked up once."""
-        inner, full = self._inner, len(self._inner) >= self._max_cached
+        inner = self._inner
+        learnt = {} if len(inner) >= self._max_cached else inner
         cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         ends = cut.offsets.to_numpy()
         coded = cut.values.dictionary_encode()
         chunks, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         ids = list(map(inner.get, chunks))
         missing = [i for i, known in enumerate(ids) if known is None]
-        new = {chunks[i] for i in missing}
-        self._learn(new)
+        self._learn({chunks[i] for i in missing}, learnt)
         for i in missing:
-            ids[i] = inner[chunks[i]]
+            ids[i] = learnt[chunks[i]]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.width
         starts, sizes_there = (np.cumsum(sizes) - sizes)[at], sizes[at]
         # A text's first chunk has no space before it, so it is encoded apart.
@@ -172,9 +170,6 @@ class ChunkEncoder:
         places = np.repeat(starts - after + sizes_there, sizes_there) + np.arange(after[-1])
         data = np.frombuffer(b"".join(ids), f"<u{self.width}")[places].tobytes()
         bounds = (np.concatenate([[0], after])[ends] * self.width).tolist()
-        if full:
-            for chunk in new:
-                del inner[chunk]
         first = self._encode([t.split(" ", 1)[0] for t in texts])
         return [f + data[a:b] for f, a, b in zip(first, bounds, bounds[1:], strict=False)]
 

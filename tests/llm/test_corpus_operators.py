@@ -19,7 +19,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quoteflow.llm import chat_tree, decontamination, language, near_duplicates, packing
+from quoteflow.llm import chat_tree, common, decontamination, language, near_duplicates, packing
 from quoteflow.llm import passage_dedup, personal_data, quality, token_store, vector_search
 from quoteflow.llm.char_tagger import PAD, CharTagger, encode
 from quoteflow.llm.tokens import ChunkEncoder, tokenizer_text
@@ -81,6 +81,24 @@ def test_closest_fill_is_the_best_subset_sum(counts, capacity):
     assert all(k <= counts[n] for n, k in taken.items())
 
 
+def test_words_beyond_the_limit_are_not_stored():
+    encoder = ChunkEncoder(tokenizer_text("byte_bpe_50k.json"), max_cached=3)
+    encoder.encode(["a few words to keep"])
+    known = len(encoder._inner)
+    assert encoder.encode(["a new one"]) == encoder._encode(["a new one"]) and len(encoder._inner) == known
+
+
+def test_near_duplicate_tasks_free_what_earlier_operators_kept(docs, monkeypatch):
+    prepared, plain = [], near_duplicates.with_findings
+    monkeypatch.setattr(near_duplicates, "with_findings", lambda d, c, p, *a: prepared.append(p) or plain(d, c, p, *a))
+    near_duplicates.near_duplicates(docs)
+    assert prepared
+    for prepare in prepared:
+        first = common.kept("a model", "key", object)
+        prepare()
+        assert common.kept("a model", "key", object) is not first
+
+
 def test_packing_places_each_token_once(docs, empty):
     tokenizer = tokenizer_text("word_bpe_49k.json")
     plain = Tokenizer.from_str(tokenizer)
